@@ -33,20 +33,22 @@ def latest_per_key(df: DataFrame, key: list[str] | str = "sr_number",
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def attach_ward_version(df: DataFrame, dates: list[dt.date]) -> DataFrame:
+def attach_ward_version(df: DataFrame, dates: list[dt.date], keep: list[str] | None = None) -> DataFrame:
     """Add ward_version_key and boundary_version from the change dates.
 
     Equivalent to the left validity join against the dimension built from
     the same staged rows (see ward_versions_for): one output row per matching
-    dimension row, or one row with NULLs when there is none.
+    dimension row, or one row with NULLs when there is none. Columns listed
+    in `keep` are carried after the fact columns.
     """
+    extra = list(keep or [])
     if len(dates) == 1:
         key, label = ward_version_for(F.col("ward"), F.col("created_date"), dates[0])
-        return df.select(*STAGED_COLUMNS, key.alias("ward_version_key"), label.alias("boundary_version"))
+        return df.select(*STAGED_COLUMNS, key.alias("ward_version_key"), label.alias("boundary_version"), *extra)
     versions = ward_versions_for(F.col("ward"), F.col("created_date"), dates)
-    return (df.select(*STAGED_COLUMNS, F.explode_outer(versions).alias("_v"))
+    return (df.select(*STAGED_COLUMNS, *extra, F.explode_outer(versions).alias("_v"))
             .select(*STAGED_COLUMNS, F.col("_v.ward_version_key").alias("ward_version_key"),
-                    F.col("_v.boundary_version").alias("boundary_version")))
+                    F.col("_v.boundary_version").alias("boundary_version"), *extra))
 
 
 def validity_join(facts: DataFrame, dimension: DataFrame) -> DataFrame:
