@@ -88,3 +88,9 @@ fact AS (
 )"""
 
 
+
+
+def timestamp_sql(col: str) -> str:
+    """SQL form of the staging rule that reads a text column as a local time."""
+    ts_re = TIMESTAMP_PATTERN.strip("^$")
+    return f"CASE WHEN regexp_full_match({_trim(col)}, '{ts_re}') THEN try_cast({_trim(col)} AS TIMESTAMP) END"
