@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from civicpulse.functions.casting import strict_int
 from civicpulse.session import broadcast_if_small
 
-# Grid cell size in degrees; about 550 m of latitude.
-DEFAULT_CELL = 0.005
+# The grid has about this many cells along the longer side of the map's
+# bounding box, so the index size depends on the map's shape, not its scale.
+CELLS_ACROSS = 128
 # The index is broadcast only up to this many cells.
 MAX_BROADCAST_CELLS = 2_000_000
 
@@ -121,11 +122,24 @@ def contains(entry: Column, px: Column, py: Column) -> Column:
     return entry["full"] | (((_crossings(edges, px, py) % 2) == 1) & ~_on_edge(edges, px, py))
 
 
-def grid_index(boundaries: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """One row per (map_name, cx, cy): entries, an array of
+class WardIndex:
+    """A grid index of ward boundaries and the cell size it was built with."""
+
+    def __init__(self, cells: DataFrame, cell: float):
+        self.cells, self.cell = cells, cell
+
+
+def grid_index(boundaries: DataFrame, cell: float | None = None) -> WardIndex:
+    """Grid index: one row per (map_name, cx, cy) with entries, an array of
     struct<ward, full, edges> for the wards the cell's points must be tested
-    against."""
+    against. Without `cell`, the size is the map's longer side / CELLS_ACROSS
+    (one small aggregate over the edges)."""
     edges = boundary_edges(boundaries)
+    if cell is None:
+        box = edges.agg(F.min(F.least("x1", "x2")), F.max(F.greatest("x1", "x2")),
+                        F.min(F.least("y1", "y2")), F.max(F.greatest("y1", "y2"))).first()
+        span = max((box[1] - box[0]) if box[0] is not None else 0.0, (box[3] - box[2]) if box[2] is not None else 0.0)
+        cell = span / CELLS_ACROSS if span > 0 else 1.0
     ward_box = edges.groupBy("map_name", "ward").agg(
         F.min(F.least("x1", "x2")).alias("_wx0"))
     e = edges.join(ward_box, ["map_name", "ward"])
@@ -149,11 +163,11 @@ def grid_index(boundaries: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
                  F.when(boundary, F.col("edges")).otherwise(
                      F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")).alias("edges")
                  ).alias("entry"))
-    return entries.groupBy("map_name", "cx", "cy").agg(F.collect_list("entry").alias("entries"))
+    return WardIndex(entries.groupBy("map_name", "cx", "cy").agg(F.collect_list("entry").alias("entries")), cell)
 
 
-def assign_wards(points: DataFrame, index: DataFrame, lon: str = "longitude", lat: str = "latitude",
-                 cell: float = DEFAULT_CELL, out: str = "wards", map_col: str | None = None) -> DataFrame:
+def assign_wards(points: DataFrame, index: WardIndex, lon: str = "longitude", lat: str = "latitude",
+                 out: str = "wards", map_col: str | None = None) -> DataFrame:
     """Add `out`: the wards of the index whose geometry contains each point.
 
     `index` must hold one map (or pass map_col, the name of a point column
@@ -161,7 +175,8 @@ def assign_wards(points: DataFrame, index: DataFrame, lon: str = "longitude", la
     so points outside every cell keep an empty list; the join is a broadcast
     hash join when the index is checked to be small.
     """
-    idx = index.select(F.col("map_name").alias("_map"), F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "entries")
+    cell = index.cell
+    idx = index.cells.select(F.col("map_name").alias("_map"), F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "entries")
     idx = broadcast_if_small(idx, MAX_BROADCAST_CELLS)
     p = points.withColumn("_pcx", _cell(F.col(lon), cell)).withColumn("_pcy", _cell(F.col(lat), cell))
     cond = (p["_pcx"] == idx["_cx"]) & (p["_pcy"] == idx["_cy"])
