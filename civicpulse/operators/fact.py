@@ -14,7 +14,15 @@ from civicpulse.session import broadcast_if_small
 
 # Tie-break among staged rows sharing a key and its newest time: the other
 # staged columns in order, so the kept row is the same on every run.
-FACT_TIEBREAK = [c for c in STAGED_COLUMNS if c not in ("sr_number", "last_modified_date", "location")]
+# The location struct is compared field by field, then by whether it is NULL.
+FACT_TIEBREAK = [c for c in STAGED_COLUMNS if c not in ("sr_number", "last_modified_date", "location")] + [
+    "location.latitude", "location.longitude", "location.human_address", "location IS NULL"]
+
+
+def _order_key(name: str):
+    if name.endswith(" IS NULL"):
+        return F.col(name[: -len(" IS NULL")]).isNull().asc()
+    return F.col(name).asc_nulls_last()
 
 
 def latest_per_key(df: DataFrame, key: list[str] | str = "sr_number",
@@ -28,7 +36,7 @@ def latest_per_key(df: DataFrame, key: list[str] | str = "sr_number",
     last), and the first is kept whole.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    order = [F.col(version).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in (tiebreak or [])]
+    order = [F.col(version).desc_nulls_last()] + [_order_key(c) for c in (tiebreak or [])]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -21,7 +21,8 @@ def _trim(c: str) -> str:
     return f"trim({c}, {TRIM_SET_SQL})"
 
 
-def _staged_select_list() -> str:
+def staged_expressions_sql() -> dict:
+    """Staged column name -> SQL expression over the raw columns."""
     ts_re = TIMESTAMP_PATTERN.strip("^$")
     num_re = NUMBER_PATTERN.strip("^$")
     exprs = {}
@@ -44,6 +45,15 @@ def _staged_select_list() -> str:
                        f"WHEN 'canceled' THEN 'Canceled' ELSE {_trim('status')} END")
     exprs["sr_type"] = _trim("sr_type")
     exprs["sr_short_code"] = f"upper({_trim('sr_short_code')})"
+    return exprs
+
+
+def trim_sql(c: str) -> str:
+    return _trim(c)
+
+
+def _staged_select_list() -> str:
+    exprs = staged_expressions_sql()
     return ",\n    ".join(f"{exprs[c]} AS {c}" for c in STAGED_COLUMNS)
 
 
@@ -55,7 +65,8 @@ STAGED_REQUESTS_SQL = f"""staged AS (
   FROM request_versions
 )"""
 
-_TIEBREAK_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in FACT_TIEBREAK)
+_TIEBREAK_SQL = ", ".join(f"({c}) ASC" if c.endswith(" IS NULL") else f"{c} ASC NULLS LAST"
+                          for c in FACT_TIEBREAK)
 
 # Staging, the ward dimension (every staged ward x each 'current' change row)
 # and the fact: newest version per sr_number, left-joined to the dimension on

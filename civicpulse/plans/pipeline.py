@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions.cleaning import trim_text
 from civicpulse.operators.dimension import build_dimension, distinct_wards
 from civicpulse.operators.staging import staged_expressions
-from civicpulse.plans.fact_sql import FACT_SQL, STAGED_REQUESTS_SQL
+from civicpulse.plans.fact_sql import FACT_SQL, STAGED_REQUESTS_SQL, staged_expressions_sql, trim_sql
 from civicpulse.schema import DOUBLE_COLUMNS, FACT_COLUMNS, INT_COLUMNS, TIMESTAMP_COLUMNS
 from civicpulse.session import new_work_dir, read_parquet
 from civicpulse.sinks import replace_table
@@ -118,3 +118,18 @@ HIGH_WATER_MARK_BY_FILE_SQL = f"""WITH {STAGED_REQUESTS_SQL}
 SELECT landed_file, max(landed_at) AS landed_at, count(*) AS rows, min(created_date) AS min_created_date,
        max(created_date) AS max_created_date, max(last_modified_date) AS max_last_modified_date
 FROM staged GROUP BY landed_file"""
+
+
+def _cast_failures_sql() -> str:
+    exprs = staged_expressions_sql()
+    parts = []
+    for c in TIMESTAMP_COLUMNS + INT_COLUMNS + DOUBLE_COLUMNS:
+        parts.append(
+            f"SELECT '{c}' AS column_name, count({c}) AS raw_values, "
+            f"count(*) FILTER (WHERE {trim_sql(c)} = '') AS empty_values, "
+            f"count(*) FILTER (WHERE {trim_sql(c)} <> '' AND ({exprs[c]}) IS NULL) AS failed_values "
+            f"FROM request_versions")
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_CAST_FAILURES_SQL = _cast_failures_sql()
