@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.casting import strict_int
-from civicpulse.session import broadcast_if_small
+from civicpulse.session import broadcast_if_small, materialize
 
 # The grid has about this many cells along the longer side of the map's
 # bounding box, so the index size depends on the map's shape, not its scale.
@@ -82,13 +82,15 @@ def geometry_summary(boundaries: DataFrame) -> DataFrame:
 
 
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
-    """One row per ring edge: map_name, ward, x1, y1, x2, y2."""
+    """One row per ring edge: map_name, ward, x1, y1, x2, y2, and the ward's
+    least longitude (west_x)."""
     g = boundaries.select("map_name", "ward", parse_geometry(F.col("geometry_json")).alias("g"))
-    rings = g.select("map_name", "ward", F.explode(F.flatten("g")).alias("ring"))
+    west = F.array_min(F.transform(F.flatten(F.flatten("g")), lambda p: p[0]))
+    rings = g.select("map_name", "ward", west.alias("west_x"), F.explode(F.flatten("g")).alias("ring"))
     n = F.size("ring")
     pairs = F.arrays_zip(F.slice("ring", 1, n - 1).alias("a"), F.slice("ring", 2, n - 1).alias("b"))
-    e = rings.select("map_name", "ward", F.explode(pairs).alias("e"))
-    return e.select("map_name", "ward",
+    e = rings.select("map_name", "ward", "west_x", F.explode(pairs).alias("e"))
+    return e.select("map_name", "ward", "west_x",
                     F.col("e.a")[0].alias("x1"), F.col("e.a")[1].alias("y1"),
                     F.col("e.b")[0].alias("x2"), F.col("e.b")[1].alias("y2"))
 
@@ -133,16 +135,15 @@ def grid_index(boundaries: DataFrame, cell: float | None = None) -> WardIndex:
     """Grid index: one row per (map_name, cx, cy) with entries, an array of
     struct<ward, full, edges> for the wards the cell's points must be tested
     against. Without `cell`, the size is the map's longer side / CELLS_ACROSS
-    (one small aggregate over the edges)."""
-    edges = boundary_edges(boundaries)
+    (one small aggregate over the edges). The edges and the finished index
+    are materialized once, since the index is sized and then joined."""
+    edges = materialize(boundary_edges(boundaries))
     if cell is None:
         box = edges.agg(F.min(F.least("x1", "x2")), F.max(F.greatest("x1", "x2")),
                         F.min(F.least("y1", "y2")), F.max(F.greatest("y1", "y2"))).first()
         span = max((box[1] - box[0]) if box[0] is not None else 0.0, (box[3] - box[2]) if box[2] is not None else 0.0)
         cell = span / CELLS_ACROSS if span > 0 else 1.0
-    ward_box = edges.groupBy("map_name", "ward").agg(
-        F.min(F.least("x1", "x2")).alias("_wx0"))
-    e = edges.join(ward_box, ["map_name", "ward"])
+    e = edges.withColumnRenamed("west_x", "_wx0")
     cy = F.explode(F.sequence(_cell(F.least("y1", "y2"), cell), _cell(F.greatest("y1", "y2"), cell)))
     e = e.select("*", cy.alias("cy"))
     cx = F.explode(F.sequence(_cell(F.col("_wx0"), cell), _cell(F.greatest("x1", "x2"), cell)))
@@ -163,7 +164,8 @@ def grid_index(boundaries: DataFrame, cell: float | None = None) -> WardIndex:
                  F.when(boundary, F.col("edges")).otherwise(
                      F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")).alias("edges")
                  ).alias("entry"))
-    return WardIndex(entries.groupBy("map_name", "cx", "cy").agg(F.collect_list("entry").alias("entries")), cell)
+    cells = entries.groupBy("map_name", "cx", "cy").agg(F.collect_list("entry").alias("entries"))
+    return WardIndex(materialize(cells), cell)
 
 
 def assign_wards(points: DataFrame, index: WardIndex, lon: str = "longitude", lat: str = "latitude",

@@ -21,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
     local mode, when it is unset, a fresh temporary folder is created and set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -39,6 +41,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Compute `df` once and cut its lineage: it is written as a Parquet table
+    in a new folder under the shared work root and read back, so later jobs
+    (and retries after a lost executor) read the stored result instead of
+    recomputing it. Unlike an eager checkpoint, the data is computed once."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast-hint `df` only when it has at most `max_rows` rows.
 
