@@ -82,3 +82,33 @@ def validity_join(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 def build_fact(staged: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Full build: newest staged version per sr_number with its ward version."""
     return attach_ward_version(latest_per_key(staged, tiebreak=FACT_TIEBREAK), dates)
+
+
+def needed_for(columns: list[str]) -> tuple[list[str], bool, list[str]]:
+    """(staged columns to build, whether ward versions are needed, tie-break)
+    for a fact restricted to `columns`. Ties are broken on the needed
+    columns only, in FACT_TIEBREAK order."""
+    wanted = list(dict.fromkeys(columns))
+    staged_needed = [c for c in STAGED_COLUMNS if c in wanted]
+    versioned = any(c in wanted for c in ("ward_version_key", "boundary_version"))
+    needed = list(dict.fromkeys(["sr_number", "last_modified_date"] + staged_needed
+                                + (["ward", "created_date"] if versioned else [])))
+    tiebreak = [c for c in FACT_TIEBREAK if c.split(".")[0].split(" ")[0] in needed]
+    return needed, versioned, tiebreak
+
+
+def build_fact_columns(staged: DataFrame, dates: list[dt.date], columns: list[str]) -> DataFrame:
+    """Only the listed fact columns of the full build (see build_fact)."""
+    wanted = list(dict.fromkeys(columns))
+    needed, versioned, tiebreak = needed_for(wanted)
+    latest = latest_per_key(staged.select(*needed), tiebreak=tiebreak)
+    if versioned:
+        if len(dates) == 1:
+            key, label = ward_version_for(F.col("ward"), F.col("created_date"), dates[0])
+            latest = latest.select(*needed, key.alias("ward_version_key"), label.alias("boundary_version"))
+        else:
+            versions = ward_versions_for(F.col("ward"), F.col("created_date"), dates)
+            latest = latest.select(*needed, F.explode_outer(versions).alias("_v")).select(
+                *needed, F.col("_v.ward_version_key").alias("ward_version_key"),
+                F.col("_v.boundary_version").alias("boundary_version"))
+    return latest.select(*wanted)

@@ -8,7 +8,7 @@ own final SELECT to FACT_SQL.
 
 from civicpulse.functions.cleaning import TRIM_CHARACTERS
 from civicpulse.functions.casting import NUMBER_PATTERN, TIMESTAMP_PATTERN
-from civicpulse.operators.fact import FACT_TIEBREAK
+from civicpulse.operators.fact import FACT_TIEBREAK, needed_for
 from civicpulse.schema import (
     DOUBLE_COLUMNS, INT_COLUMNS, STAGED_COLUMNS, TIMESTAMP_COLUMNS, TRIMMED_TEXT_COLUMNS,
 )
@@ -65,13 +65,21 @@ STAGED_REQUESTS_SQL = f"""staged AS (
   FROM request_versions
 )"""
 
-_TIEBREAK_SQL = ", ".join(f"({c}) ASC" if c.endswith(" IS NULL") else f"{c} ASC NULLS LAST"
-                          for c in FACT_TIEBREAK)
+def _tiebreak_sql(tiebreak: list[str]) -> str:
+    return ", ".join([f"({c}) ASC" if c.endswith(" IS NULL") else f"{c} ASC NULLS LAST" for c in tiebreak]
+                     or ["1"])
 
-# Staging, the ward dimension (every staged ward x each 'current' change row)
-# and the fact: newest version per sr_number, left-joined to the dimension on
-# ward and validity. Ends inside a WITH list: append ", name AS (...)" or a SELECT.
-FACT_SQL = f"""WITH {STAGED_REQUESTS_SQL},
+def fact_sql(columns: list[str] | None = None) -> str:
+    """Staging, the ward dimension (every staged ward x each 'current' change
+    row) and the fact: newest version per sr_number, left-joined to the
+    dimension on ward and validity. With `columns`, ties between versions are
+    broken on those columns only, as fact_table(..., columns) does. Ends
+    inside a WITH list: append ", name AS (...)" or a SELECT."""
+    tiebreak = FACT_TIEBREAK if columns is None else needed_for(columns)[2]
+    return _FACT_SQL_TEMPLATE.replace("<TIEBREAK>", _tiebreak_sql(tiebreak))
+
+
+_FACT_SQL_TEMPLATE = f"""WITH {STAGED_REQUESTS_SQL},
 changes AS (
   SELECT CAST(effective_from AS DATE) AS change_date FROM map_changes WHERE boundary_version = 'current'
 ),
@@ -87,7 +95,7 @@ dim AS (
 latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY sr_number
-                                 ORDER BY last_modified_date DESC NULLS LAST, {_TIEBREAK_SQL}) AS rn
+                                 ORDER BY last_modified_date DESC NULLS LAST, <TIEBREAK>) AS rn
     FROM staged) WHERE rn = 1
 ),
 fact AS (
@@ -101,6 +109,9 @@ fact AS (
 
 
 
+FACT_SQL = fact_sql()
+
+
 def timestamp_sql(col: str) -> str:
     """SQL form of the staging rule that reads a text column as a local time."""
     ts_re = TIMESTAMP_PATTERN.strip("^$")

@@ -133,3 +133,42 @@ def _cast_failures_sql() -> str:
 
 
 STAGING_CAST_FAILURES_SQL = _cast_failures_sql()
+
+
+def department_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose owning department changed between landed versions.
+
+    Per request number: how many distinct owning departments its versions
+    name, the department of its earliest and of its newest version naming
+    one (ties between versions of equal time go to the lower, respectively
+    higher, department name), and its number of distinct versions. Only
+    requests with more than one department are listed. All measures are
+    aggregates that combine map-side, so a request with very many versions
+    never gathers them in one place.
+    """
+    staged = staged_versions(spark, data_dir).where(
+        F.col("sr_number").isNotNull() & F.col("last_modified_date").isNotNull())
+    dep = F.col("owner_department")
+    stamped = F.when(dep.isNotNull(), F.struct(F.col("last_modified_date").alias("t"), dep.alias("d")))
+    per_request = staged.groupBy("sr_number").agg(
+        F.count_distinct(dep).alias("departments"),
+        F.min(stamped)["d"].alias("first_department"),
+        F.max(stamped)["d"].alias("last_department"),
+        F.count_distinct("last_modified_date").alias("versions"),
+    )
+    return per_request.where(F.col("departments") > 1)
+
+
+DEPARTMENT_HANDOFFS_SQL = f"""WITH {STAGED_REQUESTS_SQL},
+per_request AS (
+  SELECT sr_number, count(DISTINCT owner_department) AS departments,
+         min(struct_pack(t := last_modified_date, d := owner_department))
+           FILTER (WHERE owner_department IS NOT NULL) AS f,
+         max(struct_pack(t := last_modified_date, d := owner_department))
+           FILTER (WHERE owner_department IS NOT NULL) AS l,
+         count(DISTINCT last_modified_date) AS versions
+  FROM staged WHERE sr_number IS NOT NULL AND last_modified_date IS NOT NULL
+  GROUP BY sr_number
+)
+SELECT sr_number, departments, f.d AS first_department, l.d AS last_department, versions
+FROM per_request WHERE departments > 1"""

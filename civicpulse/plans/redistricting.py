@@ -48,13 +48,15 @@ def geometry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry_summary(boundaries(spark, data_dir))
 
 
-def located_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_table(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+def located_requests(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Fact rows (only `columns` plus the coordinates) having both coordinates."""
+    cols = list(dict.fromkeys(columns + ["latitude", "longitude"]))
+    return fact_table(spark, data_dir, cols).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def _point_in_map(spark: SparkSession, data_dir: str, map_name: str, out: str) -> DataFrame:
     index = grid_index(boundaries(spark, data_dir, map_name))
-    pts = located_requests(spark, data_dir).select(
+    pts = located_requests(spark, data_dir, ["sr_number", "ward", "created_date"]).select(
         "sr_number", F.col("ward").alias("recorded_ward"), "created_date", "latitude", "longitude")
     assigned = assign_wards(pts, index, out="_wards")
     return assigned.select("sr_number", "recorded_ward", "created_date",
@@ -75,7 +77,7 @@ def _current_pairings(spark: SparkSession, data_dir: str, first_year: int, last_
     """(request_year, recorded ward, current ward) per pairing of a located
     request created in the years with a containing current ward (or NULL)."""
     index = grid_index(boundaries(spark, data_dir, "current"))
-    pts = (located_requests(spark, data_dir).where(year_range("created_date", first_year, last_year))
+    pts = (located_requests(spark, data_dir, ["created_date", "ward"]).where(year_range("created_date", first_year, last_year))
            .select(year_of("created_date").alias("request_year"), "ward", "latitude", "longitude"))
     assigned = assign_wards(pts, index, out="_wards")
     return assigned.select("request_year", "ward", F.explode_outer("_wards").alias("current_ward"))
@@ -120,7 +122,7 @@ def current_map_volume(spark: SparkSession, data_dir: str, first_year: int = 202
 def unassigned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located requests lying in no current-map ward or in more than one."""
     index = grid_index(boundaries(spark, data_dir, "current"))
-    pts = located_requests(spark, data_dir).select("sr_number", "latitude", "longitude")
+    pts = located_requests(spark, data_dir, ["sr_number"]).select("sr_number", "latitude", "longitude")
     assigned = assign_wards(pts, index, out="_wards")
     return (assigned.select("sr_number", "latitude", "longitude", F.size("_wards").cast("bigint").alias("matches"))
             .where(F.col("matches") != 1))
@@ -131,7 +133,8 @@ def map_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     ward's boundary in that map actually contains the point."""
     dates = current_change_dates(spark, data_dir)
     index = grid_index(boundaries(spark, data_dir))
-    fact = located_requests(spark, data_dir).where(F.col("ward").isNotNull() & F.col("created_date").isNotNull())
+    fact = located_requests(spark, data_dir, ["ward", "created_date"]).where(
+        F.col("ward").isNotNull() & F.col("created_date").isNotNull())
     if dates:
         d = dates[0]
         change = F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")

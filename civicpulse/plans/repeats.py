@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import calendar_days, percent_of
 from civicpulse.operators.sequence import previous_in_group
-from civicpulse.plans.fact_sql import FACT_SQL
+from civicpulse.plans.fact_sql import fact_sql
 from civicpulse.sources.tables import fact_table
 
 # Request types left out of repeat analyses.
 NOT_LOCATION_BOUND = ["Aircraft Noise Complaint", "311 INFORMATION ONLY CALL"]
 REPEAT_WINDOW_DAYS = 3
+REPEAT_COLUMNS = ["sr_number", "sr_type", "street_address", "created_date", "duplicate"]
 
 
 def flag_repeats(fact: DataFrame, excluded: list[str] | None = None, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
@@ -39,7 +40,7 @@ def flag_repeats(fact: DataFrame, excluded: list[str] | None = None, days: int =
 def repeat_flags_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: its predecessor at the same address and type, and whether
     it came within three calendar days."""
-    return flag_repeats(fact_table(spark, data_dir)).select(
+    return flag_repeats(fact_table(spark, data_dir, REPEAT_COLUMNS)).select(
         "sr_number", "sr_type", "street_address", "created_date", "previous_created_date",
         "days_since_previous", "possible_duplicate")
 
@@ -48,7 +49,7 @@ def repeat_complaints_by_type(spark: SparkSession, data_dir: str, min_requests:
     """Per request type with at least min_requests requests: the share of quick
     repeats at one address beside the share officially marked duplicate,
     highest repeat share first."""
-    flagged = flag_repeats(fact_table(spark, data_dir))
+    flagged = flag_repeats(fact_table(spark, data_dir, REPEAT_COLUMNS))
     per_type = flagged.groupBy("sr_type").agg(
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(F.coalesce(F.col("duplicate"), F.lit(False))).alias("official_duplicate_requests"),
@@ -65,7 +66,7 @@ def repeat_complaints_by_type(spark: SparkSession, data_dir: str, min_requests:
 def address_repeat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and types with at least two requests: how many requests, how
     many quick repeats, and the first and last creation times."""
-    flagged = flag_repeats(fact_table(spark, data_dir))
+    flagged = flag_repeats(fact_table(spark, data_dir, REPEAT_COLUMNS))
     return flagged.groupBy("street_address", "sr_type").agg(
         F.count(F.lit(1)).alias("total_requests"),
         F.sum("possible_duplicate").cast("bigint").alias("short_window_repeat_requests"),
@@ -76,7 +77,7 @@ def address_repeat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- The same reports in plain SQL over request_versions and map_changes. ---
 
-_FLAGGED_SQL = f"""{FACT_SQL},
+_FLAGGED_SQL = f"""{fact_sql(REPEAT_COLUMNS)},
 eligible AS (
   SELECT sr_number, sr_type, street_address, created_date, duplicate FROM fact
   WHERE street_address IS NOT NULL AND sr_type IS NOT NULL

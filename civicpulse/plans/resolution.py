@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import calendar_days, classify_trend, year_of, year_range
 from civicpulse.operators.sequence import top_k_per_group
-from civicpulse.plans.fact_sql import FACT_SQL
+from civicpulse.plans.fact_sql import fact_sql
 from civicpulse.sources.tables import fact_table
 
 # The two request types compared by the slowest-areas report.
 POTHOLE_AND_GRAFFITI = ["Pothole in Street Complaint", "Graffiti Removal Request"]
+_AREA_COLUMNS = ["community_area", "sr_type", "created_date", "closed_date"]
+_DEPARTMENT_COLUMNS = ["owner_department", "created_date", "closed_date"]
+_WARD_VERSION_COLUMNS = ["ward_version_key", "sr_type", "created_date", "closed_date"]
 
 
 def _area_medians(fact: DataFrame, types: list[str] | None, first: int, last: int) -> DataFrame:
@@ -45,7 +48,8 @@ def slowest_resolution_areas(spark: SparkSession, data_dir: str, types: list[str
     previous year. The previous year is taken before the cut, so it need not
     be in its own top k. Ties at the cut go to the lower area number.
     Sorted by year descending, type, then rank."""
-    groups = _area_medians(fact_table(spark, data_dir), types or POTHOLE_AND_GRAFFITI, first_year, last_year)
+    groups = _area_medians(fact_table(spark, data_dir, _AREA_COLUMNS), types or POTHOLE_AND_GRAFFITI,
+                           first_year, last_year)
     top = top_k_per_group(groups, ["request_year", "sr_type"],
                           [F.col("median_resolution_days").desc(), F.col("community_area").asc()], k, "_rank")
     return (top.orderBy(F.col("request_year").desc(), "sr_type", "_rank").drop("_rank")
@@ -57,7 +61,7 @@ def resolution_median_all_groups(spark: SparkSession, data_dir: str,
                                  first_year: int = 2022, last_year: int = 2025) -> DataFrame:
     """Median resolution days for every community area, type and year in range,
     with the previous available year's median and the trend; no cut."""
-    return _area_medians(fact_table(spark, data_dir), None, first_year, last_year).select(
+    return _area_medians(fact_table(spark, data_dir, _AREA_COLUMNS), None, first_year, last_year).select(
         "community_area", "sr_type", "request_year", "median_resolution_days",
         "previous_year_median", "year_over_year_change")
 
@@ -65,7 +69,7 @@ def resolution_median_all_groups(spark: SparkSession, data_dir: str,
 def department_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median resolution days per owning department and creation year, with the
     number of requests closed before they were created."""
-    fact = fact_table(spark, data_dir)
+    fact = fact_table(spark, data_dir, _DEPARTMENT_COLUMNS)
     rows = fact.where(F.col("created_date").isNotNull() & F.col("closed_date").isNotNull())
     return rows.groupBy("owner_department", year_of("created_date").alias("request_year")).agg(
         F.count(F.lit(1)).alias("closed_requests"),
@@ -77,7 +81,7 @@ def department_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolution_by_ward_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median resolution days per ward version and request type, so the old and
     current boundary periods of a ward can be compared."""
-    fact = fact_table(spark, data_dir)
+    fact = fact_table(spark, data_dir, _WARD_VERSION_COLUMNS)
     rows = fact.where(F.col("ward_version_key").isNotNull() & F.col("created_date").isNotNull()
                       & F.col("closed_date").isNotNull())
     return rows.groupBy("ward_version_key", "sr_type").agg(
@@ -95,7 +99,7 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str, accuracy:
     one. Its rank error is at most 1/accuracy of the group's rows, well inside
     one percent; the returned values are always values of the group.
     """
-    fact = fact_table(spark, data_dir)
+    fact = fact_table(spark, data_dir, ["sr_type", "created_date", "closed_date"])
     days = calendar_days("created_date", "closed_date")
     rows = fact.where(F.col("sr_type").isNotNull() & F.col("created_date").isNotNull()
                       & F.col("closed_date").isNotNull())
@@ -115,7 +119,7 @@ _TREND_SQL = ("CASE WHEN p IS NULL THEN 'No previous year' WHEN m < p THEN 'Impr
 
 
 def _area_medians_sql(type_filter: str, first: int, last: int) -> str:
-    return f"""{FACT_SQL},
+    return f"""{fact_sql(_AREA_COLUMNS)},
 rows AS (
   SELECT community_area, sr_type, CAST(year(created_date) AS BIGINT) AS request_year, {_DAYS_SQL} AS d
   FROM fact
@@ -138,14 +142,14 @@ SELECT community_area, sr_type, request_year, m AS median_resolution_days, p AS
        {_TREND_SQL} AS year_over_year_change
 FROM l"""
 
-DEPARTMENT_RESOLUTION_SQL = f"""{FACT_SQL}
+DEPARTMENT_RESOLUTION_SQL = f"""{fact_sql(_DEPARTMENT_COLUMNS)}
 SELECT owner_department, CAST(year(created_date) AS BIGINT) AS request_year,
        count(*) AS closed_requests, CAST(median({_DAYS_SQL}) AS DOUBLE) AS median_resolution_days,
        count(*) FILTER (WHERE closed_date < created_date) AS negative_durations
 FROM fact WHERE created_date IS NOT NULL AND closed_date IS NOT NULL
 GROUP BY ALL"""
 
-RESOLUTION_BY_WARD_VERSION_SQL = f"""{FACT_SQL}
+RESOLUTION_BY_WARD_VERSION_SQL = f"""{fact_sql(_WARD_VERSION_COLUMNS)}
 SELECT ward_version_key, sr_type, count(*) AS closed_requests,
        CAST(median({_DAYS_SQL}) AS DOUBLE) AS median_resolution_days
 FROM fact WHERE ward_version_key IS NOT NULL AND created_date IS NOT NULL AND closed_date IS NOT NULL

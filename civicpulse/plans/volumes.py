@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import calendar_days, year_of
 from civicpulse.operators.sequence import top_k_per_group
-from civicpulse.plans.fact_sql import FACT_SQL
+from civicpulse.plans.fact_sql import fact_sql
 from civicpulse.sources.tables import fact_table
 
+_YEARLY_COLUMNS = ["created_date", "sr_type", "status"]
+_BACKLOG_COLUMNS = ["status", "sr_type", "created_date", "closed_date"]
+_STALE_COLUMNS = ["sr_number", "sr_type", "owner_department", "created_date", "status"]
+_MONTHLY_COLUMNS = ["created_date", "ward_version_key", "closed_date"]
+
 
 def yearly_type_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per creation year and type, split by canonical status."""
-    fact = fact_table(spark, data_dir).where(F.col("created_date").isNotNull())
+    fact = fact_table(spark, data_dir, _YEARLY_COLUMNS).where(F.col("created_date").isNotNull())
     status = F.col("status")
     return fact.groupBy(year_of("created_date").alias("request_year"), "sr_type").agg(
         F.count(F.lit(1)).alias("total_requests"),
@@ -29,7 +34,7 @@ def yearly_type_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open requests per type, the oldest creation time, and how many open
     requests nonetheless carry a close date."""
-    fact = fact_table(spark, data_dir).where(F.col("status") == "Open")
+    fact = fact_table(spark, data_dir, _BACKLOG_COLUMNS).where(F.col("status") == "Open")
     return fact.groupBy("sr_type").agg(
         F.count(F.lit(1)).alias("open_requests"),
         F.min("created_date").alias("oldest_created"),
@@ -40,7 +45,7 @@ def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_open(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 1, 6),
                days: int = 30) -> DataFrame:
     """Requests still open more than `days` calendar days after creation, as of `as_of`."""
-    fact = fact_table(spark, data_dir)
+    fact = fact_table(spark, data_dir, _STALE_COLUMNS)
     age = calendar_days("created_date", F.lit(as_of).cast("timestamp_ntz"))
     return (fact.where((F.col("status") == "Open") & F.col("created_date").isNotNull())
             .select("sr_number", "sr_type", "owner_department", "created_date", age.alias("age_days"))
@@ -49,7 +54,8 @@ def stale_open(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datet
 
 def monthly_ward_version_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and closed requests per creation month and ward version."""
-    fact = fact_table(spark, data_dir).where(F.col("created_date").isNotNull())
+    fact = fact_table(spark, data_dir, _MONTHLY_COLUMNS).where(
+        F.col("created_date").isNotNull())
     month = F.trunc(F.to_date("created_date"), "month").alias("created_month")
     return fact.groupBy(month, "ward_version_key").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -64,7 +70,7 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str, rsd: float = 0
     with rsd=0.01 the estimate stays well within 5% of the truth. The
     estimate is capped by the exact row count, which it can never exceed.
     """
-    fact = fact_table(spark, data_dir).where(
+    fact = fact_table(spark, data_dir, ["ward", "created_date", "street_address"]).where(
         F.col("ward").isNotNull() & F.col("created_date").isNotNull() & F.col("street_address").isNotNull())
     agg = fact.groupBy("ward", year_of("created_date").alias("request_year")).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -82,7 +88,8 @@ def approx_top_addresses(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     meets any error allowance. The top k per year is then taken with a
     per-year limit that Spark also applies before its shuffle.
     """
-    fact = fact_table(spark, data_dir).where(F.col("street_address").isNotNull() & F.col("created_date").isNotNull())
+    fact = fact_table(spark, data_dir, ["street_address", "created_date"]).where(
+        F.col("street_address").isNotNull() & F.col("created_date").isNotNull())
     counts = fact.groupBy(year_of("created_date").alias("request_year"), "street_address").agg(
         F.count(F.lit(1)).alias("est_requests"))
     top = top_k_per_group(counts, ["request_year"], [F.col("est_requests").desc(), F.col("street_address")], k, "rank")
@@ -91,7 +98,7 @@ def approx_top_addresses(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 # --- The same reports in plain SQL over request_versions and map_changes. ---
 
-YEARLY_TYPE_VOLUME_SQL = f"""{FACT_SQL}
+YEARLY_TYPE_VOLUME_SQL = f"""{fact_sql(_YEARLY_COLUMNS)}
 SELECT CAST(year(created_date) AS BIGINT) AS request_year, sr_type, count(*) AS total_requests,
        count(*) FILTER (WHERE status = 'Open') AS open_requests,
        count(*) FILTER (WHERE status = 'Completed') AS completed_requests,
@@ -99,19 +106,19 @@ SELECT CAST(year(created_date) AS BIGINT) AS request_year, sr_type, count(*) AS
        count(*) FILTER (WHERE status IS NULL OR status NOT IN ('Open', 'Completed', 'Canceled')) AS other_status_requests
 FROM fact WHERE created_date IS NOT NULL GROUP BY ALL"""
 
-OPEN_BACKLOG_SQL = f"""{FACT_SQL}
+OPEN_BACKLOG_SQL = f"""{fact_sql(_BACKLOG_COLUMNS)}
 SELECT sr_type, count(*) AS open_requests, min(created_date) AS oldest_created,
        count(closed_date) AS with_close_date
 FROM fact WHERE status = 'Open' GROUP BY ALL"""
 
-STALE_OPEN_SQL = f"""{FACT_SQL}
+STALE_OPEN_SQL = f"""{fact_sql(_STALE_COLUMNS)}
 SELECT * FROM (
   SELECT sr_number, sr_type, owner_department, created_date,
          CAST(date_diff('day', CAST(created_date AS DATE), DATE '2026-01-06') AS INTEGER) AS age_days
   FROM fact WHERE status = 'Open' AND created_date IS NOT NULL
 ) WHERE age_days > 30"""
 
-MONTHLY_WARD_VERSION_VOLUME_SQL = f"""{FACT_SQL}
+MONTHLY_WARD_VERSION_VOLUME_SQL = f"""{fact_sql(_MONTHLY_COLUMNS)}
 SELECT CAST(date_trunc('month', created_date) AS DATE) AS created_month, ward_version_key,
        count(*) AS requests, count(closed_date) AS closed_requests
 FROM fact WHERE created_date IS NOT NULL GROUP BY ALL"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpulse.operators.dimension import change_dates
-from civicpulse.operators.fact import build_fact
+from civicpulse.operators.fact import build_fact, build_fact_columns
 from civicpulse.operators.staging import stage_requests
 from civicpulse.schema import RAW_BUSINESS_COLUMNS
 from civicpulse.session import read_parquet
@@ -22,9 +22,17 @@ def raw_versions(spark: SparkSession, data_dir: str, with_landing: bool = True)
     return read_parquet(spark, data_dir, "request_versions", cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy row work when the scan
+    yields fewer partitions than there are cores (a small table in one row
+    group); a scan of many files is already spread and is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def staged_versions(spark: SparkSession, data_dir: str, carry: list[str] | None = None) -> DataFrame:
     """Staged form of every landed raw record."""
-    return stage_requests(read_parquet(spark, data_dir, "request_versions"), carry)
+    return stage_requests(spread(read_parquet(spark, data_dir, "request_versions")), carry)
 
 
 def map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +43,16 @@ def current_change_dates(spark: SparkSession, data_dir: str):
     return change_dates(map_changes(spark, data_dir))
 
 
-def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-state fact table built from scratch over all landed records."""
-    return build_fact(staged_versions(spark, data_dir), current_change_dates(spark, data_dir))
+def fact_table(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The current-state fact table built from scratch over all landed records.
+
+    With `columns`, only those fact columns are built: staging, the shuffle
+    and the newest-version choice carry nothing else. Ties between versions
+    are then broken on those columns, so the rows are those of one whole
+    version, chosen the same way on every run.
+    """
+    dates = current_change_dates(spark, data_dir)
+    staged = staged_versions(spark, data_dir)
+    if columns is None:
+        return build_fact(staged, dates)
+    return build_fact_columns(staged, dates, columns)
