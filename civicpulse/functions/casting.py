@@ -18,6 +18,8 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # An integer written in decimal, optionally zero-padded.
 INTEGER_PATTERN = r"^[+-]?\d+$"
+# An integer of at most nine digits, which always fits in 32 bits.
+SHORT_INTEGER_PATTERN = r"^[+-]?\d{1,9}$"
 
 
 def _guarded(c, pattern: str) -> Column:
@@ -35,9 +37,12 @@ def safe_int(c) -> Column:
 
     '12.5' gives 13 and '1e1' gives 10. Text that is not a number, or a value
     outside the 32-bit range, gives NULL. The decimal(38,0) step does the
-    rounding (HALF_UP on the magnitude).
+    rounding (HALF_UP on the magnitude); plain short integers, the common
+    case, skip it.
     """
-    return _guarded(c, NUMBER_PATTERN).try_cast("decimal(38,0)").try_cast("int")
+    t = trim_text(c)
+    return (F.when(t.rlike(SHORT_INTEGER_PATTERN), t.cast("int"))
+            .otherwise(F.when(t.rlike(NUMBER_PATTERN), t).try_cast("decimal(38,0)").try_cast("int")))
 
 
 def safe_double(c) -> Column:

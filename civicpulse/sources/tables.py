@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from civicpulse.operators.dimension import change_dates
 from civicpulse.operators.fact import build_fact, build_fact_columns
 from civicpulse.operators.staging import stage_requests
-from civicpulse.schema import RAW_BUSINESS_COLUMNS
+from civicpulse.schema import FACT_COLUMNS, RAW_BUSINESS_COLUMNS
+
+# Session setting naming a stored fact table for reports to read.
+STORED_FACT_CONF = "civicpulse.fact.path"
 from civicpulse.session import read_parquet
 
 
 def raw_versions(spark: SparkSession, data_dir: str, with_landing: bool = True) -> DataFrame:
     """Every landed raw record, business columns plus landed_file and landed_at."""
     cols = RAW_BUSINESS_COLUMNS + (["landed_file", "landed_at"] if with_landing else [])
-    return read_parquet(spark, data_dir, "request_versions", cols)
+    return spread(read_parquet(spark, data_dir, "request_versions", cols))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -50,7 +53,14 @@ def fact_table(spark: SparkSession, data_dir: str, columns: list[str] | None = N
     and the newest-version choice carry nothing else. Ties between versions
     are then broken on those columns, so the rows are those of one whole
     version, chosen the same way on every run.
+
+    When the session sets `civicpulse.fact.path` to a fact table stored by
+    fact_full_build, reports read that table (scan pruning and pushdown
+    included) instead of rebuilding it from every raw version.
     """
+    stored = spark.conf.get(STORED_FACT_CONF, None)
+    if stored:
+        return spark.read.parquet(stored).select(*(columns or FACT_COLUMNS))
     dates = current_change_dates(spark, data_dir)
     staged = staged_versions(spark, data_dir)
     if columns is None:
