@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.casting import strict_int
-from civicpulse.session import broadcast_if_small, materialize
+from civicpulse.session import materialize
 
 # The grid has about this many cells along the longer side of the map's
 # bounding box, so the index size depends on the map's shape, not its scale.
 CELLS_ACROSS = 128
-# The index is broadcast only up to this many cells.
-MAX_BROADCAST_CELLS = 2_000_000
+# The index is broadcast only while its estimated size stays below this many
+# bytes (about 40 bytes per cell row and 32 per stored edge); above it the
+# points and the index are shuffled on the cell instead.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 POLYGON_TYPE = "array<array<array<double>>>"
 MULTIPOLYGON_TYPE = "array<array<array<array<double>>>>"
@@ -125,10 +127,14 @@ def contains(entry: Column, px: Column, py: Column) -> Column:
 
 
 class WardIndex:
-    """A grid index of ward boundaries and the cell size it was built with."""
+    """A grid index of ward boundaries, the cell size it was built with, and
+    its measured size (cell rows, stored edges)."""
 
-    def __init__(self, cells: DataFrame, cell: float):
-        self.cells, self.cell = cells, cell
+    def __init__(self, cells: DataFrame, cell: float, rows: int = 0, edges: int = 0):
+        self.cells, self.cell, self.rows, self.edges = cells, cell, rows, edges
+
+    def estimated_bytes(self) -> int:
+        return 40 * self.rows + 32 * self.edges
 
 
 def grid_index(boundaries: DataFrame, cell: float | None = None) -> WardIndex:
@@ -164,8 +170,10 @@ def grid_index(boundaries: DataFrame, cell: float | None = None) -> WardIndex:
                  F.when(boundary, F.col("edges")).otherwise(
                      F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")).alias("edges")
                  ).alias("entry"))
-    cells = entries.groupBy("map_name", "cx", "cy").agg(F.collect_list("entry").alias("entries"))
-    return WardIndex(materialize(cells), cell)
+    cells = materialize(entries.groupBy("map_name", "cx", "cy").agg(F.collect_list("entry").alias("entries")))
+    size = cells.agg(F.count(F.lit(1)),
+                     F.sum(F.aggregate("entries", F.lit(0), lambda acc, x: acc + F.size(x["edges"])))).first()
+    return WardIndex(cells, cell, int(size[0] or 0), int(size[1] or 0))
 
 
 def assign_wards(points: DataFrame, index: WardIndex, lon: str = "longitude", lat: str = "latitude",
@@ -179,7 +187,8 @@ def assign_wards(points: DataFrame, index: WardIndex, lon: str = "longitude", la
     """
     cell = index.cell
     idx = index.cells.select(F.col("map_name").alias("_map"), F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "entries")
-    idx = broadcast_if_small(idx, MAX_BROADCAST_CELLS)
+    if index.estimated_bytes() <= MAX_BROADCAST_BYTES:
+        idx = F.broadcast(idx)
     p = points.withColumn("_pcx", _cell(F.col(lon), cell)).withColumn("_pcy", _cell(F.col(lat), cell))
     cond = (p["_pcx"] == idx["_cx"]) & (p["_pcy"] == idx["_cy"])
     if map_col is not None:
