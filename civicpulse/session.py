@@ -29,9 +29,8 @@ def work_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
-        root = tempfile.mkdtemp(prefix="civicpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="civicpulse-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
