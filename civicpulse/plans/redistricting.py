@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import percent_of, year_of, year_range
 from civicpulse.operators.spatial import assign_wards, geometry_summary, grid_index, load_boundaries
+from civicpulse.plans.fact_sql import fact_sql
 from civicpulse.session import new_work_dir, read_parquet
 from civicpulse.sinks import replace_table
 from civicpulse.sources.tables import current_change_dates, fact_table
@@ -148,3 +149,125 @@ def map_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("located_requests"),
         F.count_if(F.array_contains("_wards", F.col("ward"))).alias("agreeing_requests"),
     ).withColumn("agreement_percent", percent_of("agreeing_requests", "located_requests"))
+
+
+# --- The same jobs in plain SQL over request_versions, map_changes and ward_shapes. ---
+# Containment is stated directly: every ring edge of every ward whose bounding
+# box holds the point is tested with the crossing-number rule.
+
+_SHAPES_SQL = """shapes AS (
+  SELECT map_name, CAST(trim(ward) AS INTEGER) AS ward,
+         CASE json_extract_string(the_geom, '$.type')
+           WHEN 'Polygon' THEN [CAST(json_extract(the_geom, '$.coordinates') AS DOUBLE[][][])]
+           ELSE CAST(json_extract(the_geom, '$.coordinates') AS DOUBLE[][][][]) END AS g
+  FROM ward_shapes
+),
+rings AS (SELECT map_name, ward, unnest(flatten(g)) AS ring FROM shapes),
+edges AS (
+  SELECT map_name, ward, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+  FROM rings, range(1, len(ring)) AS t(i)
+),
+boxes AS (
+  SELECT map_name, ward, min(least(x1, x2)) AS x0, max(greatest(x1, x2)) AS x9,
+         min(least(y1, y2)) AS y0, max(greatest(y1, y2)) AS y9
+  FROM edges GROUP BY map_name, ward
+)"""
+
+
+def _containing_sql(points: str, map_filter: str) -> str:
+    """CTEs ending in `hits`: (pid, ward) for every point of `points` (with
+    pid, longitude, latitude) inside a ward of the maps selected by
+    `map_filter` (a condition on b.map_name / p columns)."""
+    return f"""cand AS (
+  SELECT p.pid, p.longitude, p.latitude, b.map_name, b.ward FROM {points} p JOIN boxes b
+    ON p.longitude BETWEEN b.x0 AND b.x9 AND p.latitude BETWEEN b.y0 AND b.y9 AND {map_filter}
+),
+tested AS (
+  SELECT c.pid, c.map_name, c.ward,
+         sum(CASE WHEN (e.y1 > c.latitude) <> (e.y2 > c.latitude)
+                   AND c.longitude < (e.x2 - e.x1) * (c.latitude - e.y1) / (e.y2 - e.y1) + e.x1
+                  THEN 1 ELSE 0 END) AS crossings,
+         bool_or((e.x2 - e.x1) * (c.latitude - e.y1) - (e.y2 - e.y1) * (c.longitude - e.x1) = 0
+                 AND c.longitude BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                 AND c.latitude BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge
+  FROM cand c JOIN edges e ON e.map_name = c.map_name AND e.ward = c.ward
+  GROUP BY c.pid, c.map_name, c.ward
+),
+hits AS (SELECT pid, map_name, ward FROM tested WHERE crossings % 2 = 1 AND NOT on_edge)"""
+
+
+def _located_sql(columns: list[str], extra_where: str = "TRUE") -> str:
+    cols = list(dict.fromkeys(columns + ["latitude", "longitude"]))
+    return f"""{fact_sql(cols)},
+located AS (
+  SELECT row_number() OVER () AS pid, * FROM (SELECT {", ".join(cols)} FROM fact)
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND {extra_where}
+)"""
+
+
+def _point_in_map_sql(map_name: str, out: str) -> str:
+    return f"""{_located_sql(["sr_number", "ward", "created_date"])},
+{_SHAPES_SQL},
+{_containing_sql("located", f"b.map_name = '{map_name}'")}
+SELECT l.sr_number, l.ward AS recorded_ward, l.created_date, h.ward AS {out}
+FROM located l LEFT JOIN hits h ON h.pid = l.pid"""
+
+
+POINT_IN_CURRENT_WARD_SQL = _point_in_map_sql("current", "current_ward")
+POINT_IN_OLD_WARD_SQL = _point_in_map_sql("old", "old_ward")
+
+_PAIRINGS_SQL = f"""{_located_sql(["created_date", "ward"], "year(created_date) BETWEEN 2022 AND 2024")},
+{_SHAPES_SQL},
+{_containing_sql("located", "b.map_name = 'current'")},
+pairs AS (
+  SELECT CAST(year(l.created_date) AS BIGINT) AS request_year, l.ward, h.ward AS current_ward
+  FROM located l LEFT JOIN hits h ON h.pid = l.pid
+)"""
+
+REDISTRICTING_VOLUME_SHIFT_SQL = f"""{_PAIRINGS_SQL},
+hist AS (SELECT request_year, ward, count(*) AS historical_request_volume FROM pairs
+         WHERE ward IS NOT NULL GROUP BY ALL),
+cur AS (SELECT request_year, current_ward AS ward, count(*) AS current_map_request_volume FROM pairs
+        WHERE current_ward IS NOT NULL GROUP BY ALL)
+SELECT h.request_year, h.ward, h.historical_request_volume, c.current_map_request_volume,
+       c.current_map_request_volume - h.historical_request_volume AS volume_difference,
+       round(100.0 * CAST(c.current_map_request_volume - h.historical_request_volume AS DOUBLE)
+             / CAST(h.historical_request_volume AS DOUBLE), 2) + CAST(0.0 AS DOUBLE) AS volume_difference_percent
+FROM hist h LEFT JOIN cur c ON c.request_year = h.request_year AND c.ward = h.ward
+ORDER BY h.request_year, abs(volume_difference_percent) DESC NULLS LAST, h.ward"""
+
+CURRENT_MAP_VOLUME_SQL = f"""{_PAIRINGS_SQL}
+SELECT request_year, current_ward AS ward, count(*) AS current_map_request_volume FROM pairs
+WHERE current_ward IS NOT NULL GROUP BY ALL"""
+
+UNASSIGNED_POINTS_SQL = f"""{_located_sql(["sr_number"])},
+{_SHAPES_SQL},
+{_containing_sql("located", "b.map_name = 'current'")}
+SELECT * FROM (
+  SELECT l.sr_number, l.latitude, l.longitude, count(h.ward) AS matches
+  FROM located l LEFT JOIN hits h ON h.pid = l.pid GROUP BY l.pid, l.sr_number, l.latitude, l.longitude
+) WHERE matches <> 1"""
+
+MAP_AGREEMENT_SQL = f"""{_located_sql(["ward", "created_date"], "ward IS NOT NULL AND created_date IS NOT NULL")},
+{_SHAPES_SQL},
+forced AS (
+  SELECT l.*, CASE WHEN l.created_date < (SELECT CAST(min(CAST(effective_from AS DATE)) AS TIMESTAMP)
+                                          FROM map_changes WHERE boundary_version = 'current')
+                   THEN 'old' ELSE 'current' END AS boundary_version
+  FROM located l
+),
+{_containing_sql("forced", "b.map_name = p.boundary_version AND b.ward = p.ward")}
+SELECT CAST(year(f.created_date) AS BIGINT) AS request_year, f.boundary_version,
+       count(*) AS located_requests, count(h.pid) AS agreeing_requests,
+       round(100.0 * CAST(count(h.pid) AS DOUBLE) / CAST(count(*) AS DOUBLE), 2) + CAST(0.0 AS DOUBLE)
+         AS agreement_percent
+FROM forced f LEFT JOIN hits h ON h.pid = f.pid
+GROUP BY ALL"""
+
+GEOMETRY_PARSE_SQL = f"""WITH {_SHAPES_SQL},
+pos AS (SELECT map_name, ward, g, flatten(flatten(g)) AS p FROM shapes)
+SELECT map_name, ward, CAST(len(g) AS INTEGER) AS polygon_count, CAST(len(flatten(g)) AS INTEGER) AS ring_count,
+       CAST(len(p) AS BIGINT) AS vertex_count,
+       list_min([q[1] for q in p]) AS min_lon, list_min([q[2] for q in p]) AS min_lat,
+       list_max([q[1] for q in p]) AS max_lon, list_max([q[2] for q in p]) AS max_lat
+FROM pos"""
