@@ -70,10 +70,13 @@ def read_parquet(spark: SparkSession, data_dir: str, table: str, columns: list[s
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (needed by the Python
-    data source), as --py-files would: zip it once per session into the work
-    folder and add it to the context."""
+    data source) in local mode: zip it once per session into the work folder
+    and add it to the context. On a cluster, install the package on the
+    executors or pass it with --py-files instead; nothing is done there."""
     import zipfile
 
+    if not spark.sparkContext.master.startswith("local"):
+        return
     if spark.conf.get("civicpulse.shipped", "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
