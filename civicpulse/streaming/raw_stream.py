@@ -101,15 +101,27 @@ def refresh_batch(state: StreamState, batch: DataFrame, batch_id: int, dates: li
         state.commit(batch_id, prev["fact_path"] if prev else None, prev["dim_path"] if prev else None,
                      last_merge, 0)
         return
-    raw = state.table_upto("raw", batch_id + 1)
     mark = prior_fact.agg(F.max("last_modified_date")).first()[0] if prior_fact is not None else None
     schedule = merge_schedule(all_files, after_pos=last_merge, prior_mark=mark, has_fact=prior_fact is not None)
+    # Pending rows live in the raw partitions of the batches that delivered
+    # the pending files; only those partitions are read.
+    files_all = spark.read.parquet(f"{state.root}/files").where(F.col("batch") <= batch_id)
+    pending_batches = [r["batch"] for r in files_all.where(F.col("file_pos") > last_merge)
+                       .select("batch").distinct().collect()]
+    raw = state.table_batches("raw", pending_batches)
     pending = raw.join(broadcast_if_small(schedule.select("landed_file")), "landed_file", "left_semi")
     staged = stage_requests(pending, carry=["landed_file"])
     fact = merge_files(eligible_rows(staged, schedule), dates, prior_fact)
     fact_path = f"{state.root}/fact/batch={batch_id}"
     fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(fact_path)
-    dim = build_dimension(distinct_wards(stage_requests(raw)), dates)
+    # The raw table is append-only, so the wards seen so far are the previous
+    # dimension's wards plus those of the rows appended since it was built.
+    dim_batch = int(prev["dim_path"].rsplit("=", 1)[1]) if prev and prev["dim_path"] else -1
+    new_rows = state.table_batches("raw", list(range(dim_batch + 1, batch_id + 1)))
+    wards = distinct_wards(stage_requests(new_rows))
+    if dim_batch >= 0:
+        wards = wards.unionByName(spark.read.parquet(prev["dim_path"]).select("ward")).distinct()
+    dim = build_dimension(wards, dates)
     dim_path = f"{state.root}/dim/batch={batch_id}"
     dim.write.mode("overwrite").parquet(dim_path)
     stored_fact, stored_dim = spark.read.parquet(fact_path), spark.read.parquet(dim_path)
@@ -152,3 +164,9 @@ def current_raw(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The raw table after the last committed micro-batch."""
     raw = StreamState(spark, state_dir).table_upto("raw", 2**62)
     return raw.select(*RAW_BUSINESS_COLUMNS, "landed_file") if raw is not None else None
+
+
+def current_dimension(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The ward dimension after the last committed micro-batch that rebuilt it."""
+    st = StreamState(spark, state_dir).latest_before(2**62)
+    return spark.read.parquet(st["dim_path"]) if st and st["dim_path"] else None

@@ -50,5 +50,13 @@ class StreamState:
         df = self.spark.read.parquet(f"{self.root}/{name}")
         return df.where(F.col("batch") < batch_id).drop("batch")
 
+    def table_batches(self, name: str, batch_ids: list[int]) -> DataFrame | None:
+        """Rows of a per-batch table written by the given batches only (the
+        batch column is a partition, so other batches are not read)."""
+        if not batch_ids:
+            return None
+        df = self.spark.read.parquet(f"{self.root}/{name}")
+        return df.where(F.col("batch").isin(batch_ids)).drop("batch")
+
     def write_batch(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")

@@ -6,10 +6,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from civicpulse.plans import incremental
+from civicpulse.plans.pipeline import ward_dimension
 from civicpulse.session import read_parquet
 from civicpulse.sources.tables import current_change_dates
 from civicpulse.streaming.raw_stream import (
-    LANDED_SCHEMA, current_fact, current_raw, start_raw_stream, start_refresh_stream,
+    LANDED_SCHEMA, current_dimension, current_fact, current_raw, start_raw_stream, start_refresh_stream,
 )
 
 
@@ -38,6 +39,8 @@ def test_refresh_stream_resumes_to_the_replayed_fact(spark, small_dir, tmp_path)
                    .select("sr_number", "last_modified_date").collect())
     assert got == want
     assert os.path.isdir(os.path.join(state, "quality"))
+    dim = Counter(tuple(r) for r in current_dimension(spark, state).collect())
+    assert dim == Counter(tuple(r) for r in ward_dimension(spark, small_dir).collect())
 
 
 def test_raw_stream_replay_adds_nothing(spark, small_dir, tmp_path):
