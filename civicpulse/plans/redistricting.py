@@ -8,6 +8,7 @@ jobs compare that with the ward whose boundary actually contains the point.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,25 @@ def boundary_load(spark: SparkSession, data_dir: str, warehouse: str | None = No
     return out
 
 
+# Grid indexes already built in this process, keyed by session, boundary table
+# path, its modification time and the map. The index is a stored table derived
+# from the fixed-size ward map, so jobs in one session can share it.
+_INDEXES: dict = {}
+
+
+def ward_index(spark: SparkSession, data_dir: str, map_name: str | None = None):
+    """The grid index of one map (or both), built once per session and input."""
+    path = os.path.join(data_dir, "ward_shapes.parquet")
+    stamp = os.path.getmtime(path) if os.path.exists(path) else None
+    key = (spark.sparkContext.applicationId, id(spark._jsparkSession), path, stamp, map_name)
+    if stamp is None or key not in _INDEXES:
+        index = grid_index(boundaries(spark, data_dir, map_name))
+        if stamp is None:
+            return index
+        _INDEXES[key] = index
+    return _INDEXES[key]
+
+
 def geometry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polygon, ring and vertex counts and the bounding box of every boundary."""
     return geometry_summary(boundaries(spark, data_dir))
@@ -56,7 +76,7 @@ def located_requests(spark: SparkSession, data_dir: str, columns: list[str]) ->
 
 
 def _point_in_map(spark: SparkSession, data_dir: str, map_name: str, out: str) -> DataFrame:
-    index = grid_index(boundaries(spark, data_dir, map_name))
+    index = ward_index(spark, data_dir, map_name)
     pts = located_requests(spark, data_dir, ["sr_number", "ward", "created_date"]).select(
         "sr_number", F.col("ward").alias("recorded_ward"), "created_date", "latitude", "longitude")
     assigned = assign_wards(pts, index, out="_wards")
@@ -77,7 +97,7 @@ def point_in_old_ward(spark: SparkSession, data_dir: str) -> DataFrame:
 def _current_pairings(spark: SparkSession, data_dir: str, first_year: int, last_year: int) -> DataFrame:
     """(request_year, recorded ward, current ward) per pairing of a located
     request created in the years with a containing current ward (or NULL)."""
-    index = grid_index(boundaries(spark, data_dir, "current"))
+    index = ward_index(spark, data_dir, "current")
     pts = (located_requests(spark, data_dir, ["created_date", "ward"]).where(year_range("created_date", first_year, last_year))
            .select(year_of("created_date").alias("request_year"), "ward", "latitude", "longitude"))
     assigned = assign_wards(pts, index, out="_wards")
@@ -122,7 +142,7 @@ def current_map_volume(spark: SparkSession, data_dir: str, first_year: int = 202
 
 def unassigned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located requests lying in no current-map ward or in more than one."""
-    index = grid_index(boundaries(spark, data_dir, "current"))
+    index = ward_index(spark, data_dir, "current")
     pts = located_requests(spark, data_dir, ["sr_number"]).select("sr_number", "latitude", "longitude")
     assigned = assign_wards(pts, index, out="_wards")
     return (assigned.select("sr_number", "latitude", "longitude", F.size("_wards").cast("bigint").alias("matches"))
@@ -133,7 +153,7 @@ def map_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and map in force, the share of located requests whose recorded
     ward's boundary in that map actually contains the point."""
     dates = current_change_dates(spark, data_dir)
-    index = grid_index(boundaries(spark, data_dir))
+    index = ward_index(spark, data_dir)
     fact = located_requests(spark, data_dir, ["ward", "created_date"]).where(
         F.col("ward").isNotNull() & F.col("created_date").isNotNull())
     if dates:
