@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicpulse.operators.spatial import assign_wards, geometry_summary, grid_index, load_boundaries
 from civicpulse.plans import redistricting
