@@ -9,6 +9,7 @@ from civicpulse.functions.casting import safe_double, safe_int, safe_timestamp,
 from civicpulse.functions.measures import (
     calendar_days,
     classify_trend,
+    local_time,
     percent_of,
     relative_change,
     start_of_previous_day,
@@ -18,7 +19,7 @@ from civicpulse.functions.measures import (
 )
 
 __all__ = [
-    "calendar_days", "canonical_status", "classify_trend", "normalize_code", "percent_of",
+    "calendar_days", "canonical_status", "classify_trend", "local_time", "normalize_code", "percent_of",
     "relative_change", "safe_double", "safe_int", "safe_timestamp", "start_of_previous_day",
     "strict_int", "trim_text", "version_key", "year_of", "year_range",
 ]

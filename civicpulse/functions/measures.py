@@ -10,6 +10,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def local_time(value) -> Column:
+    """A timestamp_ntz literal of a Python date or naive datetime.
+
+    Written as text and cast, so the wall-clock value is kept whatever the
+    session or process time zone is.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def calendar_days(start, end) -> Column:
     """Signed number of midnights between two times: 23:59 to 00:01 is 1."""
     return F.datediff(_col(end), _col(start))
@@ -29,7 +42,7 @@ def year_range(c, first: int, last: int) -> Column:
     lo = _dt.datetime(first, 1, 1)
     hi = _dt.datetime(last + 1, 1, 1)
     col = _col(c)
-    return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
+    return (col >= local_time(lo)) & (col < local_time(hi))
 
 
 def percent_of(part, whole) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.functions import version_key
+from civicpulse.functions import local_time, version_key
 from civicpulse.functions.cleaning import trim_text
 from civicpulse.schema import DIMENSION_COLUMNS
 
@@ -75,7 +75,7 @@ def build_dimension(wards: DataFrame, dates: list[dt.date]) -> DataFrame:
 def ward_version_for(ward: Column, created: Column, d: dt.date) -> tuple[Column, Column]:
     """(ward_version_key, boundary_version) that the dimension row of change
     date `d` assigns to a row; both NULL when the ward or creation time is."""
-    start = F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    start = local_time(d)
     known = ward.isNotNull() & created.isNotNull()
     label = F.when(known, F.when(created < start, F.lit("old")).otherwise(F.lit("current")))
     return F.when(known, version_key(ward, label)), label
@@ -93,7 +93,7 @@ def ward_versions_for(ward: Column, created: Column, dates: list[dt.date]) -> Co
     """
     items = []
     for d in dates:
-        start = F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+        start = local_time(d)
         label = F.when(created < start, F.lit("old")).otherwise(F.lit("current"))
         items.append(F.struct(version_key(ward, label).alias("ward_version_key"), label.alias("boundary_version")))
     arr = F.array(*items) if items else F.array().cast("array<struct<ward_version_key:string,boundary_version:string>>")

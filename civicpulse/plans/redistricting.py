@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.functions import percent_of, year_of, year_range
+from civicpulse.functions import local_time, percent_of, year_of, year_range
 from civicpulse.operators.spatial import assign_wards, geometry_summary, grid_index, load_boundaries
 from civicpulse.plans.fact_sql import fact_sql
 from civicpulse.session import new_work_dir, read_parquet
@@ -158,7 +158,7 @@ def map_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ward").isNotNull() & F.col("created_date").isNotNull())
     if dates:
         d = dates[0]
-        change = F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+        change = local_time(d)
         in_force = F.when(F.col("created_date") < change, F.lit("old")).otherwise(F.lit("current"))
     else:
         in_force = F.lit("old")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.functions import calendar_days, year_of
+from civicpulse.functions import calendar_days, local_time, year_of
 from civicpulse.operators.sequence import top_k_per_group
 from civicpulse.plans.fact_sql import fact_sql
 from civicpulse.sources.tables import fact_table
@@ -46,7 +46,7 @@ def stale_open(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datet
                days: int = 30) -> DataFrame:
     """Requests still open more than `days` calendar days after creation, as of `as_of`."""
     fact = fact_table(spark, data_dir, _STALE_COLUMNS)
-    age = calendar_days("created_date", F.lit(as_of).cast("timestamp_ntz"))
+    age = calendar_days("created_date", local_time(as_of))
     return (fact.where((F.col("status") == "Open") & F.col("created_date").isNotNull())
             .select("sr_number", "sr_type", "owner_department", "created_date", age.alias("age_days"))
             .where(F.col("age_days") > days))
