@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _EPOCH = dt.date(1970, 1, 1)
 # Bucket number given to rows with a NULL time, so they sort after all others.
-_NULL_BUCKET = 2**31 - 1
+_NULL_BUCKET = 2**62
 
 
 def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previous_ts") -> DataFrame:
@@ -20,12 +20,15 @@ def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previ
 
     A plain lag over partitionBy(keys) sends a whole group to one task, and a
     single address can hold a large share of all requests. Here each group is
-    split into calendar-day buckets: the lag runs within (group, day), and the
-    first row of each bucket takes the last time of the group's previous
-    non-empty bucket from a small per-bucket summary, itself lagged over the
-    group's days. Rows with a NULL time form a final bucket.
+    split into hour buckets (wall-clock hours, so the numbering follows the
+    time order): the lag runs within (group, hour), and the first row of each
+    bucket takes the last time of the group's previous non-empty bucket from
+    a per-bucket summary, itself lagged over the group's hours. That summary
+    has at most one row per row and, per group, one row per hour of history.
+    Rows with a NULL time form a final bucket.
     """
-    bucket = F.coalesce(F.datediff(F.col(ts), F.lit(_EPOCH)), F.lit(_NULL_BUCKET))
+    hours = F.datediff(F.col(ts), F.lit(_EPOCH)).cast("long") * F.lit(24) + F.hour(F.col(ts))
+    bucket = F.coalesce(hours, F.lit(_NULL_BUCKET).cast("long"))
     d = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts).asc_nulls_last())
     d = d.withColumn("_prev_in", F.lag(ts).over(w)).withColumn("_rn", F.row_number().over(w))

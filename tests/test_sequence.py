@@ -1,4 +1,4 @@
-"""The day-bucketed previous-event operator equals a plain sort within each group."""
+"""The bucketed previous-event operator equals a plain sort within each group."""
 
 import datetime as dt
 import random
