@@ -156,12 +156,13 @@ def map_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     index = ward_index(spark, data_dir)
     fact = located_requests(spark, data_dir, ["ward", "created_date"]).where(
         F.col("ward").isNotNull() & F.col("created_date").isNotNull())
+    # The earliest change date splits the maps; with no change the current map
+    # is the one in force throughout.
     if dates:
-        d = dates[0]
-        change = local_time(d)
+        change = local_time(min(dates))
         in_force = F.when(F.col("created_date") < change, F.lit("old")).otherwise(F.lit("current"))
     else:
-        in_force = F.lit("old")
+        in_force = F.lit("current")
     pts = fact.select(year_of("created_date").alias("request_year"), in_force.alias("boundary_version"),
                       "ward", "latitude", "longitude")
     assigned = assign_wards(pts, index, out="_wards", map_col="boundary_version")
