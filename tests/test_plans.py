@@ -43,3 +43,10 @@ def test_top_addresses_limits_each_year_before_the_shuffle(spark, small_dir):
     text = volumes.approx_top_addresses(spark, small_dir)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
     assert "WindowGroupLimit" in text
+
+
+def test_repeat_detection_splits_groups_by_bucket(spark, small_dir):
+    text = repeats.repeat_flags_per_request(spark, small_dir)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    window_lines = [ln for ln in text.split("\n") if "Window [lag(" in ln]
+    assert window_lines and all("_bucket" in ln for ln in window_lines)
