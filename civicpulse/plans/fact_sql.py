@@ -65,6 +65,11 @@ STAGED_REQUESTS_SQL = f"""staged AS (
   FROM request_versions
 )"""
 
+def tiebreak_sql(tiebreak: list[str]) -> str:
+    """ORDER BY items breaking ties on the given columns, as latest_per_key does."""
+    return _tiebreak_sql(tiebreak)
+
+
 def _tiebreak_sql(tiebreak: list[str]) -> str:
     return ", ".join([f"({c}) ASC" if c.endswith(" IS NULL") else f"{c} ASC NULLS LAST" for c in tiebreak]
                      or ["1"])
