@@ -12,11 +12,13 @@ _EPOCH = dt.date(1970, 1, 1)
 _NULL_BUCKET = 2**62
 
 
-def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previous_ts") -> DataFrame:
+def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previous_ts",
+                      tiebreak: list[str] | None = None) -> DataFrame:
     """Add `out`: the `ts` of the row just before each row in its group.
 
     Rows of a group are ordered by `ts` ascending with NULLs last; the first
-    row gets NULL. Equal times may come in either order.
+    row gets NULL. Equal times are ordered by the `tiebreak` columns
+    (ascending, NULLs last) when given, else in any order.
 
     A plain lag over partitionBy(keys) sends a whole group to one task, and a
     single address can hold a large share of all requests. Here each group is
@@ -30,7 +32,8 @@ def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previ
     hours = F.datediff(F.col(ts), F.lit(_EPOCH)).cast("long") * F.lit(24) + F.hour(F.col(ts))
     bucket = F.coalesce(hours, F.lit(_NULL_BUCKET).cast("long"))
     d = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts).asc_nulls_last())
+    order = [F.col(ts).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in (tiebreak or [])]
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     d = d.withColumn("_prev_in", F.lag(ts).over(w)).withColumn("_rn", F.row_number().over(w))
 
     renamed = {k: f"_s_{k}" for k in keys}

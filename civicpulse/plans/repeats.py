@@ -26,12 +26,14 @@ REPEAT_COLUMNS = ["sr_number", "sr_type", "street_address", "created_date", "dup
 
 def flag_repeats(fact: DataFrame, excluded: list[str] | None = None, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     """Per eligible request: previous_created_date in its (address, type)
-    sequence, days_since_previous and possible_duplicate (0 or 1)."""
+    sequence, days_since_previous and possible_duplicate (0 or 1). Requests
+    created at the same time are taken in request-number order."""
     excluded = NOT_LOCATION_BOUND if excluded is None else excluded
     rows = (fact.where(F.col("street_address").isNotNull() & F.col("sr_type").isNotNull()
                        & ~F.col("sr_type").isin(excluded))
             .select("sr_number", "sr_type", "street_address", "created_date", "duplicate"))
-    seq = previous_in_group(rows, ["street_address", "sr_type"], "created_date", "previous_created_date")
+    seq = previous_in_group(rows, ["street_address", "sr_type"], "created_date", "previous_created_date",
+                            tiebreak=["sr_number"])
     gap = calendar_days("previous_created_date", "created_date")
     return (seq.withColumn("days_since_previous", gap)
             .withColumn("possible_duplicate", F.when(gap <= days, F.lit(1)).otherwise(F.lit(0))))
@@ -85,7 +87,7 @@ eligible AS (
 ),
 seq AS (
   SELECT *, lag(created_date) OVER (PARTITION BY street_address, sr_type
-                                    ORDER BY created_date ASC NULLS LAST) AS prev
+                                    ORDER BY created_date ASC NULLS LAST, sr_number ASC NULLS LAST) AS prev
   FROM eligible
 ),
 flagged AS (
@@ -116,3 +118,9 @@ ADDRESS_REPEAT_HOTSPOTS_SQL = f"""{_FLAGGED_SQL}
 SELECT street_address, sr_type, count(*) AS total_requests, CAST(sum(flag) AS BIGINT) AS short_window_repeat_requests,
        min(created_date) AS first_created, max(created_date) AS last_created
 FROM flagged GROUP BY ALL HAVING count(*) >= 2"""
+
+REPEAT_FLAGS_PER_REQUEST_SQL = f"""{_FLAGGED_SQL}
+SELECT sr_number, sr_type, street_address, created_date, prev AS previous_created_date,
+       CAST(date_diff('day', CAST(prev AS DATE), CAST(created_date AS DATE)) AS INTEGER) AS days_since_previous,
+       CAST(flag AS INTEGER) AS possible_duplicate
+FROM flagged"""

@@ -88,7 +88,7 @@ def approx_top_addresses(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     meets any error allowance. The top k per year is then taken with a
     per-year limit that Spark also applies before its shuffle.
     """
-    fact = fact_table(spark, data_dir, ["street_address", "created_date"]).where(
+    fact = fact_table(spark, data_dir, _TOP_COLUMNS).where(
         F.col("street_address").isNotNull() & F.col("created_date").isNotNull())
     counts = fact.groupBy(year_of("created_date").alias("request_year"), "street_address").agg(
         F.count(F.lit(1)).alias("est_requests"))
@@ -122,3 +122,17 @@ MONTHLY_WARD_VERSION_VOLUME_SQL = f"""{fact_sql(_MONTHLY_COLUMNS)}
 SELECT CAST(date_trunc('month', created_date) AS DATE) AS created_month, ward_version_key,
        count(*) AS requests, count(closed_date) AS closed_requests
 FROM fact WHERE created_date IS NOT NULL GROUP BY ALL"""
+
+_TOP_COLUMNS = ["street_address", "created_date"]
+
+APPROX_TOP_ADDRESSES_SQL = f"""{fact_sql(_TOP_COLUMNS)},
+counts AS (
+  SELECT CAST(year(created_date) AS BIGINT) AS request_year, street_address, count(*) AS est_requests
+  FROM fact WHERE street_address IS NOT NULL AND created_date IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_year ORDER BY est_requests DESC, street_address)
+                 AS INTEGER) AS rank
+  FROM counts
+)
+SELECT request_year, rank, street_address, est_requests FROM ranked WHERE rank <= 20"""
