@@ -292,3 +292,5 @@ SELECT map_name, ward, CAST(len(g) AS INTEGER) AS polygon_count, CAST(len(flatte
        list_min([q[1] for q in p]) AS min_lon, list_min([q[2] for q in p]) AS min_lat,
        list_max([q[1] for q in p]) AS max_lon, list_max([q[2] for q in p]) AS max_lat
 FROM pos"""
+
+BOUNDARY_LOAD_SQL = """SELECT map_name, CAST(trim(ward) AS INTEGER) AS ward, the_geom AS geometry_json FROM ward_shapes"""
