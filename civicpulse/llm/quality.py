@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm.network import TwoLayerNetwork, train
-from civicpulse.llm.textbatch import hashed_words, map_batches, slices
+from civicpulse.llm.textbatch import hashed_words, map_batches, slices, text_groups
 from civicpulse.session import read_parquet
 
 WORD_ROWS = 1 << 15
@@ -32,6 +32,7 @@ NEIGHBOURS = 2
 # Upper bound on the labelled documents that the model is fitted to.
 TRAINING_ROWS = 4000
 ACCEPTED_SCORE = 0.3
+GROUP_CHARS = 1_000_000  # texts are turned into vectors so many characters at a time
 
 
 @lru_cache(maxsize=1)
@@ -52,17 +53,23 @@ def word_rows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def context_vectors(texts: list[str | None]) -> np.ndarray:
     """Unit-length context vector of every word row seen in `texts`."""
-    fixed, out = index_vectors(), np.zeros((WORD_ROWS, DIMENSIONS), dtype=np.float32)
-    rows, owner = word_rows(texts)
+    out = np.zeros((WORD_ROWS, DIMENSIONS), dtype=np.float32)
+    for part in text_groups(texts, GROUP_CHARS):
+        add_contexts(*word_rows(part), out)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
+
+
+def add_contexts(rows: np.ndarray, owner: np.ndarray, out: np.ndarray) -> None:
+    """Add the fixed vectors of every word's neighbours to its row of `out`."""
+    fixed = index_vectors()
     for step in range(1, NEIGHBOURS + 1):
         near = np.flatnonzero(owner[step:] == owner[:-step])
-        for part in np.array_split(near, len(near) // 500_000 + 1):
+        for part in np.array_split(near, len(near) // 200_000 + 1):
             for word, other in ((rows[part], rows[part + step]), (rows[part + step], rows[part])):
                 order = np.argsort(word, kind="stable")
                 starts = np.flatnonzero(np.diff(word[order], prepend=-1))
                 if len(starts):
                     out[word[order[starts]]] += np.add.reduceat(fixed[other[order]], starts, axis=0)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
 
 
 def pooled(texts: list[str | None], contexts: np.ndarray) -> np.ndarray:
@@ -102,7 +109,8 @@ def fit(texts: list[str | None], labels: list[int]) -> QualityModel:
     if len(set(labels)) < 2:
         return QualityModel(np.zeros((0, 0), dtype=np.float32), None, float(labels[0]) if labels else 0.5)
     contexts = context_vectors(texts)
-    return QualityModel(contexts, train(pooled(texts, contexts), np.array(labels), 2))
+    features = np.vstack([pooled(part, contexts) for part in text_groups(texts, GROUP_CHARS)])
+    return QualityModel(contexts, train(features, np.array(labels), 2))
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -133,7 +141,7 @@ def score_texts(docs: DataFrame, model: QualityModel, text: str = "text", name:
     shared, position = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, position, 2_000_000):
+        for batch in slices(batches, position, GROUP_CHARS):
             scores = shared.value.scores(batch.column(position).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, name])
 

@@ -36,19 +36,28 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def group_ends(texts: list[str | None], max_chars: int) -> Iterator[tuple[int, int]]:
+    """Ranges of `texts` that hold about `max_chars` characters, or one longer text."""
+    size, first = np.cumsum([len(t or "") for t in texts]), 0
+    while first < len(texts):
+        before = size[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(size, before + max_chars, side="right")))
+        yield first, last
+        first = last
+
+
+def text_groups(texts: list[str | None], max_chars: int = SLICE_CHARS) -> Iterator[list[str | None]]:
+    """`texts` in groups of about `max_chars` characters."""
+    for first, last in group_ends(texts, max_chars):
+        yield texts[first:last]
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: int = 1, max_chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each slice hold about `max_chars`
     characters: memory then depends on the longest text, not on the row count."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        size = np.cumsum([len(t or "") for t in batch.column(text).to_pylist()])
-        first = 0
-        while first < batch.num_rows:
-            before = size[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(size, before + max_chars, side="right")))
+        for first, last in group_ends(batch.column(text).to_pylist(), max_chars):
             yield batch.slice(first, last - first)
-            first = last
 
 
 def byte_classes(symbols: bool) -> np.ndarray:
