@@ -119,24 +119,24 @@ def edited_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, doc_id: str
     Returns doc_id, n_chars, edited (the edited text), fingerprint,
     edited_fingerprint, near_edited and near_next (likeness to the edited text
     and to the next document). NULL texts count as empty, NULL ids as one id
-    after all others. Of several rows with the next id, the text that sorts
-    first is taken for the edit and the smallest fingerprint for near_next.
+    after all others (the greatest long stands for it). Of several rows with the
+    next id, the text that sorts first is taken for the edit and the smallest
+    fingerprint for near_next.
     """
-    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("key"), F.col(doc_id).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     order = materialize(next_documents(docs), "neighbours")
     heads = (docs.join(order, "key").groupBy("key").agg(F.min(F.expr("left(text, wanted)")).alias("head")))
     heads = order.select(F.col("key").alias("previous_key"), F.col("next_key").alias("key")).join(heads, "key")
     heads = heads.select(F.col("previous_key").alias("key"), F.col("key").alias("next_key"), "head")
     n = F.char_length("text")
     edited = F.expr("concat(left(text, char_length(text) - char_length(text) div 4), left(head, char_length(text) div 4))")
-    rows = docs.join(heads, "key").select("key", "next_key", "doc_id", n.alias("n_chars"), "text", edited.alias("edited"))
-    rows = materialize(rows.select("key", "next_key", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+    rows = docs.join(heads, "key").select("key", "next_key", n.alias("n_chars"), "text", edited.alias("edited"))
+    rows = materialize(rows.select("key", "next_key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                                    fingerprint(F.col("text"), words).alias("fingerprint"),
                                    fingerprint(F.col("edited"), words).alias("edited_fingerprint")), "fingerprints")
     following = rows.groupBy("key").agg(F.min("fingerprint").alias("next_fingerprint")).withColumnRenamed("key", "next_key")
     return rows.join(following, "next_key").select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
+        F.nullif("key", F.lit(LAST_ID)).alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 
