@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.llm.textbatch import map_batches, slices
 from civicpulse.llm.vocabulary import byte_level_encoding, encode, share_vocabulary
-from civicpulse.session import materialize, read_parquet
+from civicpulse.session import broadcast_if_small, materialize, read_parquet
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
@@ -107,7 +107,7 @@ def pack_documents(docs: DataFrame, vocabulary, size: int = SEQUENCE_TOKENS, sep
     slots = spark.createDataFrame(slot_rows(pack_lengths(histogram, size)), SLOTS)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before"))
+    ranked = pieces.join(broadcast_if_small(before), ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before"))
     place = F.col("rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(slots), "length")
             .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
