@@ -31,7 +31,7 @@ REACH = 3  # words on either side whose hashes a chunk start must beat
 LONGEST = 12  # words after which a chunk ends anyway, as in a run of equal words
 # A passage of 50 words keeps at least so many between its outer chunk boundaries.
 MIN_WORDS = 27
-PASSAGES = "doc_id long, text_hash long, start int, end int, word int, last_word int, digest binary"
+PASSAGES = "doc_id long, text_hash long, start int, end int, word int, last_word int, digest long"
 
 
 @lru_cache(maxsize=1)
@@ -67,9 +67,13 @@ def chunk_starts(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words, np.repeat(first, cuts) + LONGEST * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
 
 
-def digests(text: str) -> tuple[list[bytes], np.ndarray]:
+def digests(text: str) -> tuple[list[int], np.ndarray]:
     """A digest of every two neighbouring chunks, and their (start, end, first
-    word, last word): positions in code points, both ends exclusive."""
+    word, last word): positions in code points, both ends exclusive.
+
+    Two chunks are shorter than the shortest passage that is reported, so a
+    passage always takes several digests in a row, and 64 bits for each are
+    enough to rule out chance."""
     encoded = text.encode()
     raw = np.frombuffer(encoded, dtype=np.uint8)
     words, first = chunk_starts(raw)
@@ -78,7 +82,7 @@ def digests(text: str) -> tuple[list[bytes], np.ndarray]:
     limit = np.append(first, len(words))
     starts, ends = words[first[:-1]], np.append(words, len(raw))[limit[2:]]
     # White space after the last word belongs to no passage.
-    found = [xxhash.xxh3_128_digest(encoded[a:b].rstrip()) for a, b in zip(starts.tolist(), ends.tolist())]
+    found = [xxhash.xxh3_64_intdigest(encoded[a:b].rstrip()) for a, b in zip(starts.tolist(), ends.tolist())]
     chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
     return found, np.stack([chars[starts], chars[ends], first[:-1], limit[2:]], axis=1)
 
@@ -93,7 +97,7 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
             places = np.concatenate([f[1] for f in found])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(owner), batch.column(1).take(owner), *(pa.array(places[:, i], pa.int32()) for i in range(4)),
-                 pa.array([d for f in found for d in f[0]], pa.binary())],
+                 pa.array(np.array([d for f in found for d in f[0]], dtype=np.uint64).view(np.int64))],
                 names=["doc_id", "text_hash", "start", "end", "word", "last_word", "digest"])
 
     return map_batches(docs, cut, PASSAGES)
