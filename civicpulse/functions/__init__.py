@@ -11,7 +11,6 @@ from civicpulse.functions.measures import (
     classify_trend,
     local_time,
     percent_of,
-    relative_change,
     start_of_previous_day,
     version_key,
     year_of,
@@ -20,6 +19,6 @@ from civicpulse.functions.measures import (
 
 __all__ = [
     "calendar_days", "canonical_status", "classify_trend", "local_time", "normalize_code", "percent_of",
-    "relative_change", "safe_double", "safe_int", "safe_timestamp", "start_of_previous_day",
+    "safe_double", "safe_int", "safe_timestamp", "start_of_previous_day",
     "strict_int", "trim_text", "version_key", "year_of", "year_range",
 ]

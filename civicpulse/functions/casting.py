@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.cleaning import trim_text
 
+# The patterns end in \z, because $ would also match before a final newline.
 # A calendar date, optionally followed by 'T' or a space and a time of day
 # with an optional fraction of a second.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 # A decimal number with an optional sign, fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # An integer written in decimal, optionally zero-padded.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # An integer of at most nine digits, which always fits in 32 bits.
-SHORT_INTEGER_PATTERN = r"^[+-]?\d{1,9}$"
+SHORT_INTEGER_PATTERN = r"^[+-]?\d{1,9}\z"
 
 
 def _guarded(c, pattern: str) -> Column:

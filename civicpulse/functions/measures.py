@@ -50,18 +50,15 @@ def percent_of(part, whole) -> Column:
     two decimals by the exact value of that double.
 
     Spark's round() on a double goes through its decimal text, so
-    100*201/20000 (1.0049999...) would give 1.01; rounding x*100 to an
-    integer first keeps the double's exact value (1.0). NULL when whole is 0
-    or NULL.
+    100*201/20000 (1.0049999...) would give 1.01, and x * 100 is itself rounded.
+    The fraction of the ratio times 2**60 is a whole number without any loss, so
+    the hundredths are counted in whole numbers. NULL when whole is 0 or NULL.
     """
     ratio = F.try_divide(F.lit(100.0) * _col(part).cast("double"), _col(whole).cast("double"))
-    return F.round(ratio * F.lit(100.0), 0) / F.lit(100.0) + F.lit(0.0)
-
-
-def relative_change(before, after) -> tuple[Column, Column]:
-    """(after - before, percent of before)."""
-    diff = _col(after) - _col(before)
-    return diff, percent_of(diff, before)
+    size = F.abs(ratio)
+    fraction = ((size - F.floor(size)) * F.lit(float(2**60))).cast("bigint").cast("decimal(20,0)")
+    hundredths = F.call_function("div", fraction * F.lit(100) + F.lit(2**59), F.lit(2**60).cast("decimal(20,0)"))
+    return F.signum(ratio) * (F.floor(size) * F.lit(100) + hundredths) / F.lit(100.0) + F.lit(0.0)
 
 
 def classify_trend(current, previous) -> Column:

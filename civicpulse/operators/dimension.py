@@ -16,28 +16,20 @@ from civicpulse.functions import local_time, version_key
 from civicpulse.functions.cleaning import trim_text
 from civicpulse.schema import DIMENSION_COLUMNS
 
-# The change list is a typed-in seed; it is read on the driver only below
-# this many rows.
-MAX_CHANGE_ROWS = 1_000
-
 
 def change_dates(changes: DataFrame, version: str = "current") -> list[dt.date]:
-    """Dates of the change rows whose boundary_version equals `version` exactly.
+    """Dates of the rows of the typed-in change list whose boundary_version equals `version` exactly.
 
     effective_from must be a valid 'YYYY-MM-DD' date; anything else fails the
     job. One date per matching row, repeats kept, so that a repeated row shows
     up as repeated dimension keys.
     """
     text = trim_text("effective_from")
-    parsed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    parsed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
     checked = F.when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("invalid change date: "), F.coalesce(F.col("effective_from"), F.lit("NULL"))))
     ).cast("date")
-    rows = (changes.where(F.col("boundary_version") == version)
-            .select(checked.alias("d")).limit(MAX_CHANGE_ROWS + 1).collect())
-    if len(rows) > MAX_CHANGE_ROWS:
-        raise ValueError(f"more than {MAX_CHANGE_ROWS} '{version}' change rows")
-    return [r["d"] for r in rows]
+    return [r["d"] for r in changes.where(F.col("boundary_version") == version).select(checked.alias("d")).collect()]
 
 
 def distinct_wards(staged: DataFrame) -> DataFrame:

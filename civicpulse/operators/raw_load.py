@@ -60,15 +60,19 @@ def first_appearance(rows: DataFrame, null_safe: bool = False) -> DataFrame:
     return joined.withColumn("appended", appended).drop("_k_sr", "_k_lmd", "_first_pos")
 
 
-def anti_join_versions(batch: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:
+def anti_join_versions(batch: DataFrame, stored: DataFrame, null_safe: bool = False, other_files: bool = False) -> DataFrame:
     """Rows of `batch` whose (sr_number, last_modified_date) is not stored.
 
     Without null_safe a key with a NULL part never matches, so such rows are
-    always kept. The stored side is reduced to distinct keys first.
+    always kept. With other_files, only rows stored from another landed_file
+    count. The stored side is reduced to distinct keys first.
     """
-    keys = stored.select(F.col("sr_number").alias("_k_sr"), F.col("last_modified_date").alias("_k_lmd")).distinct()
+    file = [F.col("landed_file").alias("_k_file")] if other_files else []
+    keys = stored.select(F.col("sr_number").alias("_k_sr"), F.col("last_modified_date").alias("_k_lmd"), *file).distinct()
     if null_safe:
         cond = batch["sr_number"].eqNullSafe(keys["_k_sr"]) & batch["last_modified_date"].eqNullSafe(keys["_k_lmd"])
     else:
         cond = (batch["sr_number"] == keys["_k_sr"]) & (batch["last_modified_date"] == keys["_k_lmd"])
+    if other_files:
+        cond = cond & (batch["landed_file"] != keys["_k_file"])
     return batch.join(keys, cond, "left_anti")

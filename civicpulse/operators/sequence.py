@@ -27,7 +27,8 @@ def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previ
     bucket takes the last time of the group's previous non-empty bucket from
     a per-bucket summary, itself lagged over the group's hours. That summary
     has at most one row per row and, per group, one row per hour of history.
-    Rows with a NULL time form a final bucket.
+    Rows with a NULL time form a final bucket. Keys must not be NULL: plain
+    equality lets the join reuse the partitioning of the window.
     """
     hours = F.datediff(F.col(ts), F.lit(_EPOCH)).cast("long") * F.lit(24) + F.hour(F.col(ts))
     bucket = F.coalesce(hours, F.lit(_NULL_BUCKET).cast("long"))
@@ -43,7 +44,7 @@ def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previ
         *[F.col(k).alias(renamed[k]) for k in keys], F.col("_bucket").alias("_s_bucket"),
         F.lag("_last").over(wb).alias("_prev_bucket_last"),
     )
-    cond = [d[k].eqNullSafe(summary[renamed[k]]) for k in keys] + [d["_bucket"] == summary["_s_bucket"]]
+    cond = [d[k] == summary[renamed[k]] for k in keys] + [d["_bucket"] == summary["_s_bucket"]]
     joined = d.join(summary, cond, "left")
     prev = F.when(F.col("_rn") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_in"))
     return joined.withColumn(out, prev).drop("_bucket", "_prev_in", "_rn", "_s_bucket",

@@ -23,8 +23,8 @@ def _trim(c: str) -> str:
 
 def staged_expressions_sql() -> dict:
     """Staged column name -> SQL expression over the raw columns."""
-    ts_re = TIMESTAMP_PATTERN.strip("^$")
-    num_re = NUMBER_PATTERN.strip("^$")
+    ts_re = TIMESTAMP_PATTERN.removeprefix("^").removesuffix(r"\z")
+    num_re = NUMBER_PATTERN.removeprefix("^").removesuffix(r"\z")
     exprs = {}
     for c in TRIMMED_TEXT_COLUMNS:
         exprs[c] = _trim(c)
@@ -119,5 +119,12 @@ FACT_SQL = fact_sql()
 
 def timestamp_sql(col: str) -> str:
     """SQL form of the staging rule that reads a text column as a local time."""
-    ts_re = TIMESTAMP_PATTERN.strip("^$")
+    ts_re = TIMESTAMP_PATTERN.removeprefix("^").removesuffix(r"\z")
     return f"CASE WHEN regexp_full_match({_trim(col)}, '{ts_re}') THEN try_cast({_trim(col)} AS TIMESTAMP) END"
+
+
+def percent_sql(part: str, whole: str) -> str:
+    """SQL form of 100 * part / whole, rounded by the exact value of the double."""
+    x = f"(100.0 * CAST({part} AS DOUBLE) / CAST({whole} AS DOUBLE))"
+    hundredths = f"((CAST((abs({x}) - floor(abs({x}))) * 1152921504606846976 AS HUGEINT) * 100 + 576460752303423488) // 1152921504606846976)"
+    return f"sign({x}) * (floor(abs({x})) * 100 + CAST({hundredths} AS DOUBLE)) / 100.0 + CAST(0.0 AS DOUBLE)"

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.functions import local_time, percent_of, year_of, year_range
 from civicpulse.operators.spatial import assign_wards, geometry_summary, grid_index, load_boundaries
-from civicpulse.plans.fact_sql import fact_sql
+from civicpulse.plans.fact_sql import fact_sql, percent_sql
 from civicpulse.session import new_work_dir, read_parquet
 from civicpulse.sinks import replace_table
 from civicpulse.sources.tables import current_change_dates, fact_table
@@ -30,19 +31,20 @@ def boundaries(spark: SparkSession, data_dir: str, map_name: str | None = None)
 
 
 def boundary_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write one boundary table per map, each replaced whole, and return both.
+    """Write one boundary table per map, each replaced whole, and return all of them.
 
     Every ward number is checked before anything is written, so a bad record
     fails the job with no table changed.
     """
     loaded = boundaries(spark, data_dir)
-    loaded.agg(F.count("ward")).collect()  # raises on a non-integer ward before any write
+    # Raises on a non-integer ward before any write; there are as many rows as maps.
+    names = sorted(r["map_name"] for r in loaded.groupBy("map_name").agg(F.count("ward")).collect())
     root = warehouse or new_work_dir(spark, "warehouse")
     out = None
-    for name in ("current", "old"):
-        table = replace_table(loaded.where(F.col("map_name") == name), f"{root}/ward_boundaries_{name}")
+    for name in names:
+        table = replace_table(loaded.where(F.col("map_name") == name), f"{root}/ward_boundaries_{quote(name, safe='')}")
         out = table if out is None else out.unionByName(table)
-    return out
+    return loaded if out is None else out
 
 
 # Grid indexes already built in this process, keyed by session, boundary table
@@ -252,8 +254,7 @@ cur AS (SELECT request_year, current_ward AS ward, count(*) AS current_map_reque
         WHERE current_ward IS NOT NULL GROUP BY ALL)
 SELECT h.request_year, h.ward, h.historical_request_volume, c.current_map_request_volume,
        c.current_map_request_volume - h.historical_request_volume AS volume_difference,
-       round(100.0 * CAST(c.current_map_request_volume - h.historical_request_volume AS DOUBLE)
-             / CAST(h.historical_request_volume AS DOUBLE), 2) + CAST(0.0 AS DOUBLE) AS volume_difference_percent
+       {percent_sql("(c.current_map_request_volume - h.historical_request_volume)", "h.historical_request_volume")} AS volume_difference_percent
 FROM hist h LEFT JOIN cur c ON c.request_year = h.request_year AND c.ward = h.ward
 ORDER BY h.request_year, abs(volume_difference_percent) DESC NULLS LAST, h.ward"""
 
@@ -280,8 +281,7 @@ forced AS (
 {_containing_sql("forced", "b.map_name = p.boundary_version AND b.ward = p.ward")}
 SELECT CAST(year(f.created_date) AS BIGINT) AS request_year, f.boundary_version,
        count(*) AS located_requests, count(h.pid) AS agreeing_requests,
-       round(100.0 * CAST(count(h.pid) AS DOUBLE) / CAST(count(*) AS DOUBLE), 2) + CAST(0.0 AS DOUBLE)
-         AS agreement_percent
+       {percent_sql("count(h.pid)", "count(*)")} AS agreement_percent
 FROM forced f LEFT JOIN hits h ON h.pid = f.pid
 GROUP BY ALL"""
 

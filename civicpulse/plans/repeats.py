@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import calendar_days, percent_of
 from civicpulse.operators.sequence import previous_in_group
-from civicpulse.plans.fact_sql import fact_sql
+from civicpulse.plans.fact_sql import fact_sql, percent_sql
 from civicpulse.sources.tables import fact_table
 
 # Request types left out of repeat analyses.
@@ -97,10 +97,6 @@ flagged AS (
 )"""
 
 
-def _pct_sql(a: str, b: str) -> str:
-    return f"round(100.0 * CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE), 2) + CAST(0.0 AS DOUBLE)"
-
-
 REPEAT_COMPLAINTS_BY_TYPE_SQL = f"""{_FLAGGED_SQL},
 t AS (
   SELECT sr_type, count(*) AS total_requests,
@@ -109,9 +105,9 @@ t AS (
   FROM flagged GROUP BY sr_type HAVING count(*) >= 1000
 )
 SELECT sr_type, total_requests, official_duplicate_requests,
-       {_pct_sql('official_duplicate_requests', 'total_requests')} AS official_duplicate_ratio_percent,
+       {percent_sql('official_duplicate_requests', 'total_requests')} AS official_duplicate_ratio_percent,
        short_window_repeat_requests,
-       {_pct_sql('short_window_repeat_requests', 'total_requests')} AS short_window_repeat_ratio_percent
+       {percent_sql('short_window_repeat_requests', 'total_requests')} AS short_window_repeat_ratio_percent
 FROM t ORDER BY short_window_repeat_ratio_percent DESC, sr_type"""
 
 ADDRESS_REPEAT_HOTSPOTS_SQL = f"""{_FLAGGED_SQL}

@@ -63,18 +63,18 @@ def monthly_ward_version_volume(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def approx_distinct_addresses(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_addresses(spark: SparkSession, data_dir: str, lg_size: int = 14) -> DataFrame:
     """Estimated number of distinct addresses per recorded ward and year.
 
-    HyperLogLog++ sketches merge map-side, so no address list is shuffled;
-    with rsd=0.01 the estimate stays well within 5% of the truth. The
-    estimate is capped by the exact row count, which it can never exceed.
+    HyperLogLog sketches of 2**lg_size registers merge map-side, so no address
+    list is shuffled; they are exact for small groups and stay well within 5% of
+    the truth for large ones. The estimate is capped by the exact row count, which it can never exceed.
     """
     fact = fact_table(spark, data_dir, ["ward", "created_date", "street_address"]).where(
         F.col("ward").isNotNull() & F.col("created_date").isNotNull() & F.col("street_address").isNotNull())
     agg = fact.groupBy("ward", year_of("created_date").alias("request_year")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("street_address", rsd).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("street_address", lg_size)).alias("_est"),
     )
     return agg.select("ward", "request_year", "requests",
                       F.least(F.col("_est"), F.col("requests")).cast("bigint").alias("distinct_addresses"))

@@ -43,30 +43,34 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def _positions_after(batch: DataFrame, prior_files: DataFrame | None) -> DataFrame:
-    """File list of the batch, numbered after the files already loaded."""
+    """File list of the batch, numbered after the files already loaded. A file
+    of which an earlier batch took a part keeps its number and is `known`."""
     files = file_positions(batch, [F.max(safe_timestamp("last_modified_date")).alias("max_lmd")])
     if prior_files is None:
-        return files
+        return files.withColumn("known", F.lit(False))
     offset = prior_files.agg(F.coalesce(F.max("file_pos"), F.lit(0))).first()[0]
-    seen = prior_files.select("landed_file")
-    return files.join(seen, "landed_file", "left_anti").withColumn("file_pos", F.col("file_pos") + F.lit(offset))
+    seen = prior_files.select("landed_file", F.col("file_pos").alias("stored_pos")).distinct()
+    return (files.join(seen, "landed_file", "left").withColumn("known", F.col("stored_pos").isNotNull())
+            .withColumn("file_pos", F.coalesce("stored_pos", F.col("file_pos") + F.lit(offset))).drop("stored_pos"))
 
 
 def load_batch(state: StreamState, batch: DataFrame, batch_id: int, null_safe: bool) -> DataFrame:
-    """Append one micro-batch to the raw table; returns the file list of the batch.
+    """Append one micro-batch to the raw table; returns the batch's files that
+    no earlier batch has seen.
 
-    Rows stored by earlier batches are looked up by key; within the batch the
-    rows of the first file holding a key are kept.
+    Rows stored by earlier batches from other files are looked up by key; within
+    the batch the rows of the first file holding a key are kept. A landed file
+    may so arrive in parts, over several batches, and every row of it is stored.
     """
     prior_files = state.table_upto("files", batch_id)
     files = _positions_after(batch, prior_files)
     rows = with_positions(batch.drop("landed_at"), files)
     flagged = first_appearance(rows, null_safe=null_safe).where("appended")
     stored = state.table_upto("raw", batch_id)
-    new = flagged if stored is None else anti_join_versions(flagged, stored, null_safe=null_safe)
+    new = flagged if stored is None else anti_join_versions(flagged, stored, null_safe=null_safe, other_files=True)
     state.write_batch("raw", batch_id, new.select(*RAW_BUSINESS_COLUMNS, "landed_file"))
-    state.write_batch("files", batch_id, files)
-    return files
+    state.write_batch("files", batch_id, files.drop("known"))
+    return files.where(~F.col("known")).drop("known")
 
 
 def start_raw_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
@@ -96,7 +100,8 @@ def refresh_batch(state: StreamState, batch: DataFrame, batch_id: int, dates: li
     prev = state.latest_before(batch_id)
     last_merge = prev["last_merge_pos"] if prev else 0
     prior_fact = spark.read.parquet(prev["fact_path"]) if prev and prev["fact_path"] else None
-    all_files = state.table_upto("files", batch_id + 1)
+    all_files = (state.table_upto("files", batch_id + 1).groupBy("landed_file", "file_pos", "daily")
+                 .agg(F.max("file_at").alias("file_at"), F.max("max_lmd").alias("max_lmd")))
     if files.where("daily").isEmpty():
         state.commit(batch_id, prev["fact_path"] if prev else None, prev["dim_path"] if prev else None,
                      last_merge, 0)
