@@ -6,7 +6,8 @@ that scores from different shards compare. Inside a shard, the documents are cut
 into small blocks, and each term keeps its greatest weight in every block. The
 sum of those maxima bounds what a block's documents can score; blocks are scored
 best bound first, and once a bound falls below the k-th best score, as in WAND,
-the rest is skipped. The best k of each shard are merged into the exact top k.
+the rest is skipped. Some shards are searched first, and their k-th best score is
+where the others start. The best of all shards are merged into the exact top k.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ SHARD_CHARS = 16_000_000
 QUERIES_AT_ONCE = 4000
 NO_ID = -2**63
 
-INDEX = "doc_ids binary, lengths binary, terms binary, sizes binary, postings binary, counts binary, n_docs long, n_words long"
+INDEX = "shard long, doc_ids binary, lengths binary, terms binary, sizes binary, postings binary, counts binary, n_docs long, n_words long"
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -59,11 +61,13 @@ def layout(term: np.ndarray, doc: np.ndarray, count: np.ndarray, length: np.ndar
 
 
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Inverted index of every whole text, one row per shard of documents.
-    The arrays lie in binary columns, postings by term and then document."""
+    """Inverted index of every whole text, one row per shard of documents. The
+    arrays lie in binary columns, postings by term and then document. The index
+    is stored, so that every later read sees the same shards."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_chars=SHARD_CHARS):
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches, max_chars=SHARD_CHARS)):
             term, doc, count, length = term_counts(batch.column(1).to_pylist())
             order = layout(term, doc, count, length)
             doc = np.argsort(order)[doc]
@@ -73,10 +77,10 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             arrays = [ids.astype("<i8"), length[order].astype("<i4"), terms.astype("<u8"), sizes.astype("<i4"),
                       doc[by_term].astype("<i4"), count[by_term].astype("<i4")]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array([a.tobytes()], pa.binary()) for a in arrays), pa.array([len(ids)]), pa.array([int(length.sum())])],
+                [pa.array([task + number]), *(pa.array([a.tobytes()], pa.binary()) for a in arrays), pa.array([len(ids)]), pa.array([int(length.sum())])],
                 names=[c.split()[0] for c in INDEX.split(", ")])
 
-    return map_batches(docs.select(F.col(doc_id).cast("long"), F.col(text)), index, INDEX)
+    return materialize(map_batches(docs.select(F.col(doc_id).cast("long"), F.col(text)), index, INDEX), "index")
 
 
 class Shard:
@@ -102,8 +106,8 @@ class Shard:
         self.block = entry[self.first] % max(self.blocks, 1)
         self.entries = np.searchsorted(entry[self.first], np.arange(len(used) + 1) * self.blocks)
 
-    def search(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents and scores of the best `k` that share a term with the query."""
+    def search(self, terms: np.ndarray, counts: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and scores of the best `k` that share a term with the query and score `least` or more."""
         place = np.searchsorted(self.terms, terms)
         here = place < len(self.terms)
         here[here] = self.terms[place[here]] == terms[here]
@@ -113,7 +117,7 @@ class Shard:
         block = self.block[entries]
         bound = np.bincount(block, self.most[entries] * times, minlength=self.blocks)
         order = np.argsort(-bound, kind="stable")
-        docs, scores, least, done, step = np.zeros(0, dtype=np.int64), np.zeros(0), 0.0, 0, FIRST_BLOCKS
+        docs, scores, done, step = np.zeros(0, dtype=np.int64), np.zeros(0), 0, FIRST_BLOCKS
         while done < len(order) and bound[order[done]] > 0 and bound[order[done]] >= least:
             chosen = np.zeros(self.blocks, dtype=bool)
             batch = order[done:done + step]
@@ -126,7 +130,7 @@ class Shard:
             docs, scores = np.concatenate([docs, found]), np.concatenate([scores, total[found]])
             best = np.lexsort((self.ids[docs], -scores))[:k]
             docs, scores = docs[best], scores[best]
-            least = scores[-1] if len(scores) == k else 0.0
+            least = scores[-1] if len(scores) == k else least
             done, step = done + step, step * 4
         return self.ids[docs], scores
 
@@ -170,7 +174,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = TOP, at_once: in
 
     parsed = materialize(map_batches(queries.select(F.col(query_id).cast("long"), F.col(text)), parse,
                                      "query_id long, terms binary, counts binary"), "queries")
-    n_docs, n_words = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
+    shards, n_docs, n_words = index.agg(F.count("*"), F.sum("n_docs"), F.sum("n_words")).first()
+    is_first = F.pmod(F.xxhash64("shard"), F.lit(max(1, round(shards**0.5)))) == 0
     blocks = -(-parsed.count() // at_once)
     found = []
     for b in range(blocks):
@@ -181,7 +186,12 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = TOP, at_once: in
         n = np.array([counted.get(t, 0) for t in distinct.tolist()])
         shared = spark.sparkContext.broadcast(([r["query_id"] for r in rows], terms, [np.frombuffer(r["counts"], "<i8") for r in rows],
                                                distinct, np.log1p(((n_docs or 0) - n + 0.5) / (n + 0.5)), (n_words or 0) / max(n_docs or 0, 1)))
-        found.append(_search_shards(index, shared, b, k))
+        # The k-th best score in some of the shards is a floor for the others,
+        # which then skip more and return little.
+        first = materialize(_search_shards(index.where(is_first), shared, {}, b, k), "hits")
+        place = Window.partitionBy("query").orderBy(F.desc("score"))
+        floors = first.withColumn("place", F.row_number().over(place)).where(F.col("place") == k).select("query", "score")
+        found += [first, _search_shards(index.where(~is_first), shared, {r["query"]: r["score"] for r in floors.collect()}, b, k)]
     if not found:
         return spark.createDataFrame([], "query_id long, doc_id long, score double, rank int")
     hits = found[0]
@@ -192,26 +202,26 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = TOP, at_once: in
             .select("query_id", F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "score", "rank"))
 
 
-def _search_shards(index: DataFrame, shared, block: int, k: int) -> DataFrame:
-    """The best `k` documents of every shard for one block of queries."""
+def _search_shards(index: DataFrame, shared, floors: dict[int, float], block: int, k: int) -> DataFrame:
+    """The best `k` documents of every shard for one block of queries, without those below a query's floor."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, terms, counts, distinct, weight, mean_length = shared.value
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(row, weight, distinct, mean_length)
-                hits = [shard.search(t, c, k) for t, c in zip(terms, counts)]
+                hits = [shard.search(t, c, k, floors.get(q, 0.0)) for q, (t, c) in enumerate(zip(terms, counts))]
                 query = np.repeat(np.arange(len(hits)), [len(h[0]) for h in hits])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(query), block)), pa.array(query), pa.array(ids, pa.int64()).take(pa.array(query)),
                      pa.array(np.concatenate([h[0] for h in hits])), pa.array(np.concatenate([h[1] for h in hits]))],
                     names=["block", "query", "query_id", "doc_id", "score"])
 
-    return map_batches(index.drop("n_docs", "n_words"), search, "block long, query long, query_id long, doc_id long, score double")
+    return map_batches(index.drop("shard", "n_docs", "n_words"), search, "block long, query long, query_id long, doc_id long, score double")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches in the whole documents table for every document
     whose id is divisible by 100, itself included."""
     docs = read_parquet(spark, data_dir, "documents", ["doc_id", "text"])
-    return search_index(materialize(build_index(docs), "index"), docs.where(F.col("doc_id") % 100 == 0))
+    return search_index(build_index(docs), docs.where(F.col("doc_id") % 100 == 0))
