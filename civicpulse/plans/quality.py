@@ -77,18 +77,17 @@ def check_dimension_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def parent_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Official duplicates whose parent request is missing, unknown or themselves.
 
-    The existence test is a left anti join of the duplicates against the
-    fact's request numbers; both sides shuffle on the parent number.
+    One left join looks every duplicate's parent up in the fact's request numbers.
     """
     fact = fact_table(spark, data_dir, _PARENT_COLUMNS)
-    dups = fact.where(F.col("duplicate") == F.lit(True)).select("sr_number", "parent_sr_number")
-    missing = dups.where(F.col("parent_sr_number").isNull()).withColumn("problem", F.lit("missing"))
-    self_ref = dups.where(F.col("parent_sr_number") == F.col("sr_number")).withColumn("problem", F.lit("self"))
-    others = dups.where(F.col("parent_sr_number").isNotNull()
-                        & ~F.col("parent_sr_number").eqNullSafe(F.col("sr_number")))
-    known = fact.select(F.col("sr_number").alias("parent_sr_number")).where(F.col("parent_sr_number").isNotNull())
-    unknown = others.join(known, "parent_sr_number", "left_anti").withColumn("problem", F.lit("unknown"))
-    return missing.unionByName(self_ref).unionByName(unknown.select("sr_number", "parent_sr_number", "problem"))
+    duplicates = fact.where("duplicate").select("sr_number", "parent_sr_number")
+    known = fact.where(F.col("sr_number").isNotNull()).select(
+        F.col("sr_number").alias("parent_sr_number"), F.lit(True).alias("_known"))
+    problem = (F.when(F.col("parent_sr_number").isNull(), F.lit("missing"))
+               .when(F.col("parent_sr_number") == F.col("sr_number"), F.lit("self"))
+               .when(F.col("_known").isNull(), F.lit("unknown")))
+    return (duplicates.join(known, "parent_sr_number", "left").withColumn("problem", problem)
+            .where(F.col("problem").isNotNull()).select("sr_number", "parent_sr_number", "problem"))
 
 
 # --- The same checks in plain SQL over request_versions and map_changes. ---

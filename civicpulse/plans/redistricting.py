@@ -11,7 +11,7 @@ import datetime as dt
 import os
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import local_time, percent_of, year_of, year_range
@@ -71,10 +71,11 @@ def geometry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry_summary(boundaries(spark, data_dir))
 
 
-def located_requests(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def located_requests(spark: SparkSession, data_dir: str, columns: list[str],
+                     years: tuple[int, int] | None = None) -> DataFrame:
     """Fact rows (only `columns` plus the coordinates) having both coordinates."""
     cols = list(dict.fromkeys(columns + ["latitude", "longitude"]))
-    return fact_table(spark, data_dir, cols).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return fact_table(spark, data_dir, cols, years).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def _point_in_map(spark: SparkSession, data_dir: str, map_name: str, out: str) -> DataFrame:
@@ -100,7 +101,8 @@ def _current_pairings(spark: SparkSession, data_dir: str, first_year: int, last_
     """(request_year, recorded ward, current ward) per pairing of a located
     request created in the years with a containing current ward (or NULL)."""
     index = ward_index(spark, data_dir, "current")
-    pts = (located_requests(spark, data_dir, ["created_date", "ward"]).where(year_range("created_date", first_year, last_year))
+    pts = (located_requests(spark, data_dir, ["created_date", "ward"], (first_year, last_year))
+           .where(year_range("created_date", first_year, last_year))
            .select(year_of("created_date").alias("request_year"), "ward", "latitude", "longitude"))
     assigned = assign_wards(pts, index, out="_wards")
     return assigned.select("request_year", "ward", F.explode_outer("_wards").alias("current_ward"))
@@ -110,19 +112,19 @@ def redistricting_volume_shift(spark: SparkSession, data_dir: str, first_year: i
                                last_year: int = 2024) -> DataFrame:
     """Yearly volume per recorded ward against the volume the current map assigns.
 
-    The pairings are produced once; each contributes its recorded ward to the
-    historical side and its current ward to the other, and one aggregation
-    counts both. Wards seen only on the current side are left out; a ward
+    The pairings are counted first; each of these few groups then adds to its
+    recorded ward on the historical side and to its current ward on the other. Wards seen only on the current side are left out; a ward
     with no current-map volume gets NULLs, not zero.
     """
-    pairs = _current_pairings(spark, data_dir, first_year, last_year)
-    sides = pairs.select("request_year", F.explode(F.array(
+    pairs = _current_pairings(spark, data_dir, first_year, last_year).groupBy(
+        "request_year", "ward", "current_ward").agg(F.count(F.lit(1)).alias("n"))
+    sides = pairs.select("request_year", "n", F.explode(F.array(
         F.struct(F.col("ward").alias("w"), F.lit(True).alias("hist")),
         F.struct(F.col("current_ward").alias("w"), F.lit(False).alias("hist")),
     )).alias("s")).where(F.col("s.w").isNotNull())
     counts = sides.groupBy("request_year", F.col("s.w").alias("ward")).agg(
-        F.count_if(F.col("s.hist")).alias("historical_request_volume"),
-        F.count_if(~F.col("s.hist")).alias("_cur"),
+        F.sum(F.when(F.col("s.hist"), F.col("n")).otherwise(0)).alias("historical_request_volume"),
+        F.sum(F.when(F.col("s.hist"), 0).otherwise(F.col("n"))).alias("_cur"),
     ).where(F.col("historical_request_volume") > 0)
     current = F.when(F.col("_cur") > 0, F.col("_cur"))
     diff = current - F.col("historical_request_volume")
@@ -151,6 +153,23 @@ def unassigned_points(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("matches") != 1))
 
 
+def ward_reassignment_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many located requests each old ward passes to each current ward, and
+    their share of the old ward's requests. Points in no current ward count
+    under NULL; where current wards overlap, a request counts for each."""
+    pts = located_requests(spark, data_dir, [])
+    old = assign_wards(pts, ward_index(spark, data_dir, "old"), out="_old").select(
+        "latitude", "longitude", F.explode("_old").alias("old_ward"))
+    both = assign_wards(old, ward_index(spark, data_dir, "current"), out="_current")
+    # Rows with the same wards are counted before overlapping wards multiply them.
+    groups = both.groupBy("old_ward", F.array_sort("_current").alias("_current")).agg(F.count(F.lit(1)).alias("n"))
+    groups = groups.withColumn("_total", F.sum("n").over(Window.partitionBy("old_ward")))
+    flows = groups.select("old_ward", "_total", "n", F.explode_outer("_current").alias("current_ward")).groupBy(
+        "old_ward", "current_ward").agg(F.sum("n").alias("requests"), F.max("_total").alias("_total"))
+    return flows.select("old_ward", "current_ward", "requests",
+                        percent_of("requests", "_total").alias("old_ward_percent"))
+
+
 def map_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and map in force, the share of located requests whose recorded
     ward's boundary in that map actually contains the point."""
@@ -262,6 +281,16 @@ CURRENT_MAP_VOLUME_SQL = f"""{_PAIRINGS_SQL}
 SELECT request_year, current_ward AS ward, count(*) AS current_map_request_volume FROM pairs
 WHERE current_ward IS NOT NULL GROUP BY ALL"""
 
+WARD_REASSIGNMENT_FLOWS_SQL = f"""{_located_sql([])},
+{_SHAPES_SQL},
+{_containing_sql("located", "b.map_name IN ('old', 'current')")},
+olds AS (SELECT pid, ward FROM hits WHERE map_name = 'old'),
+totals AS (SELECT ward, count(*) AS n FROM olds GROUP BY ward)
+SELECT o.ward AS old_ward, c.ward AS current_ward, count(*) AS requests,
+       {percent_sql("count(*)", "any_value(t.n)")} AS old_ward_percent
+FROM olds o JOIN totals t ON t.ward = o.ward LEFT JOIN hits c ON c.pid = o.pid AND c.map_name = 'current'
+GROUP BY o.ward, c.ward"""
+
 UNASSIGNED_POINTS_SQL = f"""{_located_sql(["sr_number"])},
 {_SHAPES_SQL},
 {_containing_sql("located", "b.map_name = 'current'")}

@@ -10,7 +10,7 @@ since they are not tied to a place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import calendar_days, percent_of
@@ -24,14 +24,17 @@ REPEAT_WINDOW_DAYS = 3
 REPEAT_COLUMNS = ["sr_number", "sr_type", "street_address", "created_date", "duplicate"]
 
 
+def _eligible(fact: DataFrame, excluded: list[str]) -> DataFrame:
+    return fact.where(F.col("street_address").isNotNull() & F.col("sr_type").isNotNull()
+                      & ~F.col("sr_type").isin(excluded))
+
+
 def flag_repeats(fact: DataFrame, excluded: list[str] | None = None, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     """Per eligible request: previous_created_date in its (address, type)
     sequence, days_since_previous and possible_duplicate (0 or 1). Requests
     created at the same time are taken in request-number order."""
     excluded = NOT_LOCATION_BOUND if excluded is None else excluded
-    rows = (fact.where(F.col("street_address").isNotNull() & F.col("sr_type").isNotNull()
-                       & ~F.col("sr_type").isin(excluded))
-            .select("sr_number", "sr_type", "street_address", "created_date", "duplicate"))
+    rows = _eligible(fact, excluded).select(*REPEAT_COLUMNS)
     seq = previous_in_group(rows, ["street_address", "sr_type"], "created_date", "previous_created_date",
                             tiebreak=["sr_number"])
     gap = calendar_days("previous_created_date", "created_date")
@@ -77,6 +80,29 @@ def address_repeat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("total_requests") >= 2)
 
 
+def repeat_chain_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per address and type, the longest run of requests each at most three
+    calendar days after the one before, and when it began and ended.
+
+    Whether a request continues a run depends on its day alone, so requests
+    are counted per day first and runs are built from days, however many
+    requests one address has. The earliest of equally long runs is taken. A
+    request without a creation time is a run of its own, later than all others.
+    """
+    keys = ["street_address", "sr_type"]
+    days = _eligible(fact_table(spark, data_dir, REPEAT_COLUMNS), NOT_LOCATION_BOUND).groupBy(
+        *keys, F.to_date("created_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("created_date").alias("first"), F.max("created_date").alias("last"))
+    in_order = Window.partitionBy(*keys).orderBy(F.col("day").asc_nulls_last())
+    continues = F.coalesce(F.datediff("day", F.lag("day").over(in_order)) <= REPEAT_WINDOW_DAYS, F.lit(False))
+    runs = days.withColumn("starts", F.when(continues, 0).otherwise(1)).withColumn(
+        "run", F.sum("starts").over(in_order)).groupBy(*keys, "run").agg(
+        F.when(F.max("day").isNull(), F.lit(1)).otherwise(F.sum("n")).cast("bigint").alias("longest_run"),
+        F.min("first").alias("run_start"), F.max("last").alias("run_end"))
+    best = F.min(F.struct((-F.col("longest_run")).alias("size"), "run", "longest_run", "run_start", "run_end"))
+    return runs.groupBy(*keys).agg(best.alias("b")).select(*keys, "b.longest_run", "b.run_start", "b.run_end")
+
+
 # --- The same reports in plain SQL over request_versions and map_changes. ---
 
 _FLAGGED_SQL = f"""{fact_sql(REPEAT_COLUMNS)},
@@ -120,3 +146,18 @@ SELECT sr_number, sr_type, street_address, created_date, prev AS previous_create
        CAST(date_diff('day', CAST(prev AS DATE), CAST(created_date AS DATE)) AS INTEGER) AS days_since_previous,
        CAST(flag AS INTEGER) AS possible_duplicate
 FROM flagged"""
+
+REPEAT_CHAIN_LENGTHS_SQL = f"""{_FLAGGED_SQL},
+numbered AS (
+  SELECT *, sum(1 - flag) OVER (PARTITION BY street_address, sr_type
+                                ORDER BY created_date ASC NULLS LAST, sr_number ASC NULLS LAST
+                                ROWS UNBOUNDED PRECEDING) AS run
+  FROM flagged
+),
+runs AS (
+  SELECT street_address, sr_type, run, count(*) AS longest_run, min(created_date) AS run_start,
+         max(created_date) AS run_end
+  FROM numbered GROUP BY ALL
+)
+SELECT street_address, sr_type, longest_run, run_start, run_end FROM runs
+QUALIFY row_number() OVER (PARTITION BY street_address, sr_type ORDER BY longest_run DESC, run) = 1"""

@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicpulse.functions import calendar_days, classify_trend, year_of, year_range
+from civicpulse.functions import calendar_days, classify_trend, percent_of, year_of, year_range
 from civicpulse.operators.sequence import top_k_per_group
-from civicpulse.plans.fact_sql import fact_sql
+from civicpulse.plans.fact_sql import fact_sql, percent_sql
+from civicpulse.session import broadcast_if_small, read_parquet
 from civicpulse.sources.tables import fact_table
 
 # The two request types compared by the slowest-areas report.
 POTHOLE_AND_GRAFFITI = ["Pothole in Street Complaint", "Graffiti Removal Request"]
 _AREA_COLUMNS = ["community_area", "sr_type", "created_date", "closed_date"]
 _DEPARTMENT_COLUMNS = ["owner_department", "created_date", "closed_date"]
+_TARGET_COLUMNS = ["sr_type", "created_date", "closed_date"]
 _WARD_VERSION_COLUMNS = ["ward_version_key", "sr_type", "created_date", "closed_date"]
 
 
@@ -48,7 +50,7 @@ def slowest_resolution_areas(spark: SparkSession, data_dir: str, types: list[str
     previous year. The previous year is taken before the cut, so it need not
     be in its own top k. Ties at the cut go to the lower area number.
     Sorted by year descending, type, then rank."""
-    groups = _area_medians(fact_table(spark, data_dir, _AREA_COLUMNS), types or POTHOLE_AND_GRAFFITI,
+    groups = _area_medians(fact_table(spark, data_dir, _AREA_COLUMNS, (first_year, last_year)), types or POTHOLE_AND_GRAFFITI,
                            first_year, last_year)
     top = top_k_per_group(groups, ["request_year", "sr_type"],
                           [F.col("median_resolution_days").desc(), F.col("community_area").asc()], k, "_rank")
@@ -61,7 +63,7 @@ def resolution_median_all_groups(spark: SparkSession, data_dir: str,
                                  first_year: int = 2022, last_year: int = 2025) -> DataFrame:
     """Median resolution days for every community area, type and year in range,
     with the previous available year's median and the trend; no cut."""
-    return _area_medians(fact_table(spark, data_dir, _AREA_COLUMNS), None, first_year, last_year).select(
+    return _area_medians(fact_table(spark, data_dir, _AREA_COLUMNS, (first_year, last_year)), None, first_year, last_year).select(
         "community_area", "sr_type", "request_year", "median_resolution_days",
         "previous_year_median", "year_over_year_change")
 
@@ -111,6 +113,21 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str, accuracy:
                       F.col("_p")[0].cast("int").alias("p50_days"), F.col("_p")[1].cast("int").alias("p90_days"))
 
 
+def resolution_target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and creation month, the share of closed requests that took more
+    calendar days than the type's target in the resolution_targets table."""
+    targets = read_parquet(spark, data_dir, "resolution_targets", ["sr_type", "target_days"]).where(
+        F.col("target_days").isNotNull())
+    closed = fact_table(spark, data_dir, _TARGET_COLUMNS).where(
+        F.col("created_date").isNotNull() & F.col("closed_date").isNotNull())
+    late = calendar_days("created_date", "closed_date") > F.col("target_days")
+    return closed.join(broadcast_if_small(targets), "sr_type").groupBy(
+        "sr_type", F.trunc("created_date", "month").alias("created_month"),
+        F.col("target_days").cast("bigint").alias("target_days")).agg(
+        F.count(F.lit(1)).alias("closed_requests"), F.count_if(late).alias("breaching_requests"),
+    ).withColumn("breach_percent", percent_of("breaching_requests", "closed_requests"))
+
+
 # --- The same reports in plain SQL over request_versions and map_changes. ---
 
 _DAYS_SQL = "date_diff('day', CAST(created_date AS DATE), CAST(closed_date AS DATE))"
@@ -154,3 +171,15 @@ SELECT ward_version_key, sr_type, count(*) AS closed_requests,
        CAST(median({_DAYS_SQL}) AS DOUBLE) AS median_resolution_days
 FROM fact WHERE ward_version_key IS NOT NULL AND created_date IS NOT NULL AND closed_date IS NOT NULL
 GROUP BY ALL"""
+
+RESOLUTION_TARGET_BREACHES_SQL = f"""{fact_sql(_TARGET_COLUMNS)},
+judged AS (
+  SELECT f.sr_type, CAST(date_trunc('month', f.created_date) AS DATE) AS created_month, t.target_days,
+         date_diff('day', CAST(f.created_date AS DATE), CAST(f.closed_date AS DATE)) > t.target_days AS late
+  FROM fact f JOIN resolution_targets t ON t.sr_type = f.sr_type
+  WHERE f.created_date IS NOT NULL AND f.closed_date IS NOT NULL AND t.target_days IS NOT NULL
+)
+SELECT sr_type, created_month, target_days, count(*) AS closed_requests,
+       count(*) FILTER (WHERE late) AS breaching_requests,
+       {percent_sql("count(*) FILTER (WHERE late)", "count(*)")} AS breach_percent
+FROM judged GROUP BY sr_type, created_month, target_days"""

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import calendar_days, local_time, year_of
 from civicpulse.operators.sequence import top_k_per_group
 from civicpulse.plans.fact_sql import fact_sql
+from civicpulse.session import materialize
 from civicpulse.sources.tables import fact_table
 
 _YEARLY_COLUMNS = ["created_date", "sr_type", "status"]
 _BACKLOG_COLUMNS = ["status", "sr_type", "created_date", "closed_date"]
+_FLOW_COLUMNS = ["sr_type", "created_date", "closed_date"]
 _STALE_COLUMNS = ["sr_number", "sr_type", "owner_department", "created_date", "status"]
 _MONTHLY_COLUMNS = ["created_date", "ward_version_key", "closed_date"]
 
@@ -42,6 +44,37 @@ def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backlog_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type and calendar month: requests opened, closed, and still open at
+    the month's end, from the type's first month to the last of all types.
+
+    A request is open from its creation until its close date, whatever its
+    status; one closed before it was created is never open.
+    """
+    fact = fact_table(spark, data_dir, _FLOW_COLUMNS).where(
+        F.col("created_date").isNotNull() & F.col("sr_type").isNotNull())
+    groups = materialize(fact.groupBy(
+        "sr_type", F.trunc("created_date", "month").alias("opened"), F.trunc("closed_date", "month").alias("closed")
+    ).agg(F.count(F.lit(1)).alias("n")), "monthly_flow")
+    zero, n = F.lit(0).cast("bigint"), F.col("n")
+    event = lambda month, opened, closed, change: F.struct(
+        month.alias("month"), opened.alias("opened"), closed.alias("closed"), change.alias("change"))
+    events = groups.select("sr_type", F.explode(F.array(
+        event(F.col("opened"), n, zero, n),
+        event(F.col("closed"), zero, n, zero),
+        event(F.when(F.col("closed").isNotNull(), F.greatest("opened", "closed")), zero, zero, -n),
+    )).alias("e")).select("sr_type", "e.*").groupBy("sr_type", "month").agg(
+        *[F.sum(c).alias(c) for c in ("opened", "closed", "change")])
+    last_month = groups.agg(F.max("opened")).first()[0]
+    months = groups.groupBy("sr_type").agg(F.min("opened").alias("first")).select("sr_type", F.explode(F.sequence(
+        "first", F.lit(last_month).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("sr_type").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.join(events, ["sr_type", "month"], "left").select(
+        "sr_type", "month", F.coalesce("opened", zero).alias("opened_requests"),
+        F.coalesce("closed", zero).alias("closed_requests"),
+        F.sum(F.coalesce("change", zero)).over(so_far).alias("open_at_end"))
+
+
 def stale_open(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 1, 6),
                days: int = 30) -> DataFrame:
     """Requests still open more than `days` calendar days after creation, as of `as_of`."""
@@ -136,3 +169,18 @@ ranked AS (
   FROM counts
 )
 SELECT request_year, rank, street_address, est_requests FROM ranked WHERE rank <= 20"""
+
+BACKLOG_BY_MONTH_SQL = f"""{fact_sql(_FLOW_COLUMNS)},
+counted AS (SELECT sr_type, created_date, closed_date FROM fact WHERE created_date IS NOT NULL AND sr_type IS NOT NULL),
+months AS (
+  SELECT sr_type, CAST(unnest(generate_series(date_trunc('month', min(created_date)),
+         (SELECT date_trunc('month', max(created_date)) FROM counted), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM counted GROUP BY sr_type
+)
+SELECT m.sr_type, m.month,
+       count(*) FILTER (WHERE date_trunc('month', c.created_date) = m.month) AS opened_requests,
+       count(*) FILTER (WHERE date_trunc('month', c.closed_date) = m.month) AS closed_requests,
+       count(*) FILTER (WHERE c.created_date < m.month + INTERVAL 1 MONTH
+                          AND (c.closed_date IS NULL OR c.closed_date >= m.month + INTERVAL 1 MONTH)) AS open_at_end
+FROM months m JOIN counted c ON c.sr_type = m.sr_type
+GROUP BY m.sr_type, m.month"""

@@ -66,28 +66,3 @@ def read_parquet(spark: SparkSession, data_dir: str, table: str, columns: list[s
     df = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet") if "://" not in data_dir
                             else f"{data_dir.rstrip('/')}/{table}.parquet")
     return df.select(*columns) if columns else df
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (needed by the Python
-    data source) in local mode: zip it once per session into the work folder
-    and add it to the context. On a cluster, install the package on the
-    executors or pass it with --py-files instead; nothing is done there."""
-    import zipfile
-
-    if not spark.sparkContext.master.startswith("local"):
-        return
-    if spark.conf.get("civicpulse.shipped", "false") == "true":
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "civicpulse.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("civicpulse.shipped", "true")

@@ -85,42 +85,6 @@ class HttpPageFetcher:
             raise ApiError(err.code, str(err.reason)) from err
 
 
-class ParquetPageFetcher:
-    """Serves pages from a Parquet table of raw JSON records (column `record`),
-    as the API would: records of the slice ordered by creation time and
-    request number. Records that are not JSON objects are skipped. The slice
-    is read once per partition and paged from memory."""
-
-    def __init__(self, path: str):
-        self.path = path
-        self._slice_key = None
-        self._rows: list[dict] = []
-
-    def _load(self, start: dt.datetime, end: dt.datetime) -> None:
-        import pyarrow.parquet as pq
-
-        rows = []
-        for batch in pq.ParquetFile(self.path).iter_batches(columns=["record"]):
-            for text in batch.column(0).to_pylist():
-                try:
-                    rec = json.loads(text)
-                except (TypeError, ValueError):
-                    continue
-                if not isinstance(rec, dict):
-                    continue
-                created = parse_time(rec.get("created_date")) if isinstance(rec.get("created_date"), str) else None
-                if created is not None and start <= created < end:
-                    rows.append((created, str(rec.get("sr_number") or ""), rec))
-        rows.sort(key=lambda r: (r[0], r[1]))
-        self._rows = [r[2] for r in rows]
-        self._slice_key = (start, end)
-
-    def __call__(self, start: dt.datetime, end: dt.datetime, limit: int, offset: int) -> list[dict]:
-        if self._slice_key != (start, end):
-            self._load(start, end)
-        return self._rows[offset:offset + limit]
-
-
 def _text(v):
     if v is None:
         return None
@@ -178,8 +142,6 @@ class RequestApiReader(DataSourceReader):
         self.wait = float(options.get("retry_wait_seconds", RETRY_WAIT_SECONDS))
 
     def _fetcher(self):
-        if self.options.get("parquet"):
-            return ParquetPageFetcher(self.options["parquet"])
         return HttpPageFetcher(self.options["url"], self.options.get("token"))
 
     def partitions(self):

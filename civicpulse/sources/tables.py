@@ -8,15 +8,17 @@ map_changes (the boundary change list) and run_cursors (ingestion control).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpulse.operators.dimension import change_dates
 from civicpulse.operators.fact import build_fact, build_fact_columns
 from civicpulse.operators.staging import stage_requests
 from civicpulse.schema import FACT_COLUMNS, RAW_BUSINESS_COLUMNS
 
+from civicpulse.session import read_parquet
+
 # Session setting naming a stored fact table for reports to read.
 STORED_FACT_CONF = "civicpulse.fact.path"
-from civicpulse.session import read_parquet
 
 
 def raw_versions(spark: SparkSession, data_dir: str, with_landing: bool = True) -> DataFrame:
@@ -46,7 +48,8 @@ def current_change_dates(spark: SparkSession, data_dir: str):
     return change_dates(map_changes(spark, data_dir))
 
 
-def fact_table(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def fact_table(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+               years: tuple[int, int] | None = None) -> DataFrame:
     """The current-state fact table built from scratch over all landed records.
 
     With `columns`, only those fact columns are built: staging, the shuffle
@@ -56,11 +59,17 @@ def fact_table(spark: SparkSession, data_dir: str, columns: list[str] | None = N
 
     When the session sets `civicpulse.fact.path` to a fact table stored by
     fact_full_build, reports read that table (scan pruning and pushdown
-    included) instead of rebuilding it from every raw version.
+    included) instead of rebuilding it from every raw version. Reports over
+    creation years pass them as `years` (first, last): only the stored months
+    of these years are read. The caller still filters the rows.
     """
     stored = spark.conf.get(STORED_FACT_CONF, None)
     if stored:
-        return spark.read.parquet(stored).select(*(columns or FACT_COLUMNS))
+        fact = spark.read.parquet(stored)
+        if years:
+            month = F.col("created_ym").cast("string")
+            fact = fact.where(month.between(f"{years[0]:04d}01", f"{years[1]:04d}12"))
+        return fact.select(*(columns or FACT_COLUMNS))
     dates = current_change_dates(spark, data_dir)
     staged = staged_versions(spark, data_dir)
     if columns is None:

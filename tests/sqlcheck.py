@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["request_versions", "request_json", "ward_shapes", "map_changes", "run_cursors"]
+TABLES = ["request_versions", "request_json", "ward_shapes", "map_changes", "run_cursors", "resolution_targets"]
 
 
 def run_sql(data_dir: str, sql: str):

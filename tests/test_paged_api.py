@@ -1,11 +1,9 @@
 """The paged API source: retry rules, paging and slicing."""
 
 import datetime as dt
-from collections import Counter
 
 import pytest
 
-from civicpulse.plans import ingestion
 from civicpulse.sources.paged_api import (
     ApiError, RequestApiReader, TimeSlice, fetch_with_retry, record_to_row, time_slices,
 )
@@ -69,10 +67,17 @@ def test_record_keeps_text_as_sent():
     assert row[0] == "12" and row[18] is True and row[-1] == ("41.9", None, None)
 
 
-def test_source_reads_the_same_rows_for_any_slicing(spark, medium_dir):
-    one = ingestion.paged_api_source(spark, medium_dir, slices=1, page_size=50)
-    many = ingestion.paged_api_source(spark, medium_dir, slices=5, page_size=7)
-    key = ("sr_number", "last_modified_date", "created_date", "status")
-    a = Counter(tuple(r) for r in one.select(*key).collect())
-    assert a == Counter(tuple(r) for r in many.select(*key).collect())
-    assert sum(a.values()) > 0
+def test_any_slicing_reads_every_record_once():
+    # Records made up for the test.
+    times = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=37 * i) for i in range(60)]
+    recs = [{"sr_number": f"SR{i}", "created_date": t.isoformat()} for i, t in enumerate(times)]
+
+    def fetch(start, end, limit, offset):
+        return [r for r, t in zip(recs, times) if start <= t < end][offset:offset + limit]
+
+    for slices, page_size in [("1", "50"), ("5", "7")]:
+        reader = RequestApiReader({"start": "2024-01-01T00:00:00", "end": "2024-01-04T00:00:00",
+                                   "slices": slices, "page_size": page_size})
+        reader._fetcher = lambda: fetch
+        rows = [row[0] for part in reader.partitions() for row in reader.read(part)]
+        assert rows == [r["sr_number"] for r in recs]
