@@ -11,7 +11,6 @@ from civicpulse.functions.measures import (
     classify_trend,
     local_time,
     percent_of,
-    start_of_previous_day,
     version_key,
     year_of,
     year_range,
@@ -19,6 +18,6 @@ from civicpulse.functions.measures import (
 
 __all__ = [
     "calendar_days", "canonical_status", "classify_trend", "local_time", "normalize_code", "percent_of",
-    "safe_double", "safe_int", "safe_timestamp", "start_of_previous_day",
+    "safe_double", "safe_int", "safe_timestamp",
     "strict_int", "trim_text", "version_key", "year_of", "year_range",
 ]

@@ -73,8 +73,3 @@ def classify_trend(current, previous) -> Column:
 def version_key(ward, label) -> Column:
     """Ward version key such as '7-old' or '7-current'."""
     return F.concat_ws("", _col(ward).cast("string"), F.lit("-"), _col(label))
-
-
-def start_of_previous_day(now) -> Column:
-    """Midnight beginning the day before `now`."""
-    return F.date_sub(F.to_date(_col(now)), 1).cast("timestamp_ntz")

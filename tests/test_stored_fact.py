@@ -19,7 +19,10 @@ def test_reports_from_stored_fact_equal_rebuilt(spark, small_dir, tmp_path):
             "medians": Counter(tuple(r) for r in resolution.resolution_median_all_groups(spark, small_dir).collect()),
         }
         plan = volumes.yearly_type_volume(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        years = resolution.slowest_resolution_areas(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset(STORED_FACT_CONF)
     assert stored == rebuilt
     assert "Window" not in plan
+    filters = years.split("PartitionFilters: [")[1].split("]")[0]
+    assert "202201" in filters and "202512" in filters
