@@ -27,28 +27,24 @@ def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previ
     bucket takes the last time of the group's previous non-empty bucket from
     a per-bucket summary, itself lagged over the group's hours. That summary
     has at most one row per row and, per group, one row per hour of history.
-    Rows with a NULL time form a final bucket. Keys must not be NULL: plain
-    equality lets the join reuse the partitioning of the window.
+    Rows with a NULL time form a final bucket. The keys are
+    compared as one struct, in which NULL equals NULL: plain equality lets the
+    join reuse the partitioning of the window.
     """
     hours = F.datediff(F.col(ts), F.lit(_EPOCH)).cast("long") * F.lit(24) + F.hour(F.col(ts))
     bucket = F.coalesce(hours, F.lit(_NULL_BUCKET).cast("long"))
-    d = df.withColumn("_bucket", bucket)
+    d = df.select(F.struct(*keys).alias("_key"), *[c for c in df.columns if c not in keys], bucket.alias("_bucket"))
     order = [F.col(ts).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in (tiebreak or [])]
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    w = Window.partitionBy("_key", "_bucket").orderBy(*order)
     d = d.withColumn("_prev_in", F.lag(ts).over(w)).withColumn("_rn", F.row_number().over(w))
 
-    renamed = {k: f"_s_{k}" for k in keys}
-    summary = d.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    summary = summary.select(
-        *[F.col(k).alias(renamed[k]) for k in keys], F.col("_bucket").alias("_s_bucket"),
-        F.lag("_last").over(wb).alias("_prev_bucket_last"),
-    )
-    cond = [d[k] == summary[renamed[k]] for k in keys] + [d["_bucket"] == summary["_s_bucket"]]
-    joined = d.join(summary, cond, "left")
+    summary = d.groupBy("_key", "_bucket").agg(F.max(ts).alias("_last"))
+    wb = Window.partitionBy("_key").orderBy("_bucket")
+    summary = summary.withColumn("_prev_bucket_last", F.lag("_last").over(wb)).drop("_last")
+    joined = d.join(summary, ["_key", "_bucket"], "left")
     prev = F.when(F.col("_rn") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_in"))
-    return joined.withColumn(out, prev).drop("_bucket", "_prev_in", "_rn", "_s_bucket",
-                                             "_prev_bucket_last", *renamed.values())
+    columns = [F.col(f"_key.{c}").alias(c) if c in keys else F.col(c) for c in df.columns]
+    return joined.select(*columns, prev.alias(out))
 
 
 def top_k_per_group(df: DataFrame, keys: list[str], order: list, k: int, rank_col: str | None = None) -> DataFrame:
