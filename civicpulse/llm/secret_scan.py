@@ -5,8 +5,9 @@ hexadecimal string. Beside them, every long unbroken string with both letters
 and digits is a candidate. A window slides over it while the counts of the
 characters inside are updated by the one that enters and the one that leaves,
 so that the Shannon entropy of every window costs one step. Hexadecimal strings
-and strings of the wider alphabet have thresholds of their own, and strings
-that match an allow-list are left out.
+and strings of the wider alphabet have thresholds of their own, and windows
+that match an allow-list do not count. What a known form leaves of a string is
+judged like any other string.
 
 All of it is column expressions over one row: no shuffle and no Python.
 """
@@ -36,7 +37,8 @@ WINDOW = 20
 HEX_BITS = 3.0
 MIXED_BITS = 3.7
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUID
-           r"(?i)example|sample|placeholder|xxxx|0123456789|abcdef")
+           # Any 20 letters in alphabetical order hold one of the last four.
+           r"(?i)example|sample|placeholder|xxxx|0123456789|abcdef|ghijkl|mnopqr|stuvwx")
 
 SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -62,9 +64,10 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
-def peak_entropy(value: Column, window: int = WINDOW) -> Column:
+def peak_entropy(value: Column, window: int = WINDOW, allowed: tuple[str, ...] = ()) -> Column:
     """Greatest Shannon entropy, in bits a character, of any `window`
-    consecutive characters of a string over ALPHABET."""
+    consecutive characters of a string over ALPHABET in which no `allowed`
+    pattern is found."""
     plogp = F.lit([0.0] + [n * math.log2(n) for n in range(1, window + 1)])
 
     def place(i: Column) -> Column:
@@ -79,18 +82,39 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
             + F.when(goes >= 0, F.get(plogp, less - 1) - F.get(plogp, less)).otherwise(0.0))
         counts = F.transform(state["counts"], lambda n, j: n + (j == comes).cast("int") - (j == goes).cast("int"))
         bits = F.when(i >= window, math.log2(window) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["peak"], bits).alias("peak"))
+
+        def peak(bits: Column) -> Column:
+            higher = bits > state["peak"]
+            for pattern in allowed:
+                higher = higher & ~F.substring(value, i - window + 1, F.lit(window)).rlike(pattern)
+            return F.when(higher, bits).otherwise(state["peak"])
+
+        return F.struct(counts.alias("counts"), total.alias("total"), let(bits, peak).alias("peak"))
 
     start = F.struct(F.lit([0] * len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
     return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, step, lambda s: s["peak"])
 
 
+def blank(text: Column, spans: Column) -> Column:
+    """`text` with a space for every character in `spans`, which may overlap."""
+
+    def step(state: Column, s: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        spaces = F.repeat(F.lit(" "), s["end"] - F.greatest(state["at"], s["start"]))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, spaces).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    blanked = F.aggregate(F.sort_array(spans), start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
 def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """All secrets of a text as an array of (start, kind, end), by start and
     then in the order of KINDS; positions are code points, the end exclusive.
 
-    High-entropy strings that touch a known form are not reported again. A NULL
-    or empty text has none.
+    A high-entropy string next to a known form is reported without it. An
+    `allowed` pattern exempts a string that it matches as a whole, and otherwise
+    only the windows in which it is found. A NULL or empty text has none.
     """
     text = F.coalesce(text, F.lit(""))
     value = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))
@@ -100,14 +124,13 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
 
     def random_looking(c: Column) -> Column:
         least = F.when(c["text"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-        suppressed = F.lit(False)
+        exempt = F.lit(False)
         for pattern in allowed:
-            suppressed = suppressed | c["text"].rlike(pattern)
-        return ~suppressed & (peak_entropy(c["text"]) >= least)
+            exempt = exempt | c["text"].rlike(f"^(?:{pattern})$")
+        return ~exempt & (peak_entropy(c["text"], allowed=allowed) >= least)
 
     def add(found: Column) -> Column:
-        others = F.filter(matches(text, CANDIDATE, 3), lambda c: ~F.exists(
-            found, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & random_looking(c))
+        others = let(blank(text, found), lambda rest: F.filter(matches(rest, CANDIDATE, 3), random_looking))
         return F.transform(F.sort_array(F.concat(found, others)), lambda s: F.struct(s["start"], s["kind"], s["end"]))
 
     return let(known, add).cast(f"array<{SPAN}>")
