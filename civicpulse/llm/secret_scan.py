@@ -4,9 +4,9 @@ Known forms are an assignment to a telling name, a cloud access key and a long
 hexadecimal string. Beside them, every long unbroken string with both letters
 and digits is a candidate. A window slides over it while the counts of the
 characters inside are updated by the one that enters and the one that leaves,
-so that the Shannon entropy of every window costs one step. Hexadecimal strings
-and strings of the wider alphabet have thresholds of their own, and windows
-that match an allow-list do not count. What a known form leaves of a string is
+so that the Shannon entropy of every window costs one step. Hexadecimal windows,
+windows of digits and letters of one case, and windows of the wider alphabet have
+thresholds of their own, and those that match an allow-list do not count. What a known form leaves of a string is
 judged like any other string.
 
 All of it is column expressions over one row: no shuffle and no Python.
@@ -15,6 +15,7 @@ All of it is column expressions over one row: no shuffle and no Python.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 # From the start of a run only, so that one long run is read once.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+")
 WINDOW = 20
-HEX_BITS = 3.0
+# Of random windows, 2 to 3 in 100 stay below the threshold of their class.
+BOTH = r"^(?=.*[0-9])(?=.*[A-Za-z])"
+CLASSES = ((BOTH + r"[0-9a-fA-F]+$", 3.0), (BOTH + r"([0-9a-z]+|[0-9A-Z]+)$", 3.4))
 MIXED_BITS = 3.7
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUID
            # Any 20 letters in alphabetical order hold one of the last four.
@@ -64,10 +67,10 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
-def peak_entropy(value: Column, window: int = WINDOW, allowed: tuple[str, ...] = ()) -> Column:
+def peak_entropy(value: Column, window: int = WINDOW, counted: Callable[[Column, Column], Column] | None = None) -> Column:
     """Greatest Shannon entropy, in bits a character, of any `window`
-    consecutive characters of a string over ALPHABET in which no `allowed`
-    pattern is found."""
+    consecutive characters of a string over ALPHABET for which
+    `counted(bits, characters)` is true."""
     plogp = F.lit([0.0] + [n * math.log2(n) for n in range(1, window + 1)])
 
     def place(i: Column) -> Column:
@@ -85,8 +88,8 @@ def peak_entropy(value: Column, window: int = WINDOW, allowed: tuple[str, ...] =
 
         def peak(bits: Column) -> Column:
             higher = bits > state["peak"]
-            for pattern in allowed:
-                higher = higher & ~F.substring(value, i - window + 1, F.lit(window)).rlike(pattern)
+            if counted:
+                higher = higher & counted(bits, F.substring(value, i - window + 1, F.lit(window)))
             return F.when(higher, bits).otherwise(state["peak"])
 
         return F.struct(counts.alias("counts"), total.alias("total"), let(bits, peak).alias("peak"))
@@ -122,12 +125,19 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
                         lambda s: s.isNotNull())
     known = F.concat(assigned, matches(text, ACCESS, 1), matches(text, HEX, 2))
 
+    def is_random(bits: Column, characters: Column) -> Column:
+        enough = bits >= MIXED_BITS
+        for pattern, least in CLASSES:
+            enough = enough | ((bits >= least) & characters.rlike(pattern))
+        for pattern in allowed:
+            enough = enough & ~characters.rlike(pattern)
+        return enough
+
     def random_looking(c: Column) -> Column:
-        least = F.when(c["text"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
         exempt = F.lit(False)
         for pattern in allowed:
             exempt = exempt | c["text"].rlike(f"^(?:{pattern})$")
-        return ~exempt & (peak_entropy(c["text"], allowed=allowed) >= least)
+        return ~exempt & (peak_entropy(c["text"], counted=is_random) > 0)
 
     def add(found: Column) -> Column:
         others = let(blank(text, found), lambda rest: F.filter(matches(rest, CANDIDATE, 3), random_looking))
