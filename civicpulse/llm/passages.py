@@ -31,7 +31,7 @@ REACH = 3  # words on either side whose hashes a chunk start must beat
 LONGEST = 12  # words after which a chunk ends anyway, as in a run of equal words
 # A passage of 50 words keeps at least so many between its outer chunk boundaries.
 MIN_WORDS = 27
-PASSAGES = "doc_id long, text_hash int, start int, end int, word int, last_word int, digest long"
+PASSAGES = "doc_id long, text_hash long, start int, end int, word int, last_word int, digest long"
 
 
 @lru_cache(maxsize=1)
@@ -106,15 +106,15 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans of every document that an earlier document (by id) holds as well.
 
-    Returns doc_id, text_hash (Spark's hash of the text, which tells rows
-    with equal ids apart), start and end in code points (end exclusive),
+    Returns doc_id, text_hash (64 bits, which tell rows with equal ids
+    or none apart), start and end in code points (end exclusive),
     n_words and first_doc_id, the smallest id that shares part of the span.
     Spans of fewer than `min_words` words are left alone, and so is what repeats
     only inside one document. NULL and short texts have no spans; rows without
     an id count as one document that comes last. Rows with equal ids count as
     one document, and equal rows among them are reported once.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.hash(text).alias("text_hash"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     chunks = materialize(chunk_digests(docs), "chunks")
     key = F.coalesce("doc_id", F.lit(2**63 - 1))
     shared = (chunks.groupBy("digest").agg(F.min(key).alias("first_doc_id"), F.max(key).alias("last"))
@@ -144,7 +144,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id
     spans = (repeated_passages(docs, min_words, doc_id, text).groupBy("doc_id", "text_hash")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")).toDF("_id", "_hash", "_spans"))
     spans = broadcast_if_small(materialize(spans, "spans"))
-    same = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.hash(text) == F.col("_hash"))
+    same = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
     cut = F.when(F.col("_spans").isNotNull(), without_spans(F.col(text), F.col("_spans"))).otherwise(F.col(text))
     return docs.join(spans, same, "left").withColumn(text, cut).select(docs.columns)
 
