@@ -5,8 +5,9 @@ piece lengths, which has one entry per possible length, is packed: lengths are
 placed longest first, each into the emptiest open pattern that has room
 (shortest-pack-first), and a pattern stands for any number of sequences. The
 patterns are then joined back to the pieces by each piece's rank among those
-of its length. No task sees more than its own documents, and the broadcast
-slot list is bounded by the sequence length alone.
+of its length. No task sees more than its own documents. The broadcast slot list
+is bounded by the sequence length alone, and the ranks at which each task starts
+are one broadcast array per task, so the pieces are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.llm.textbatch import map_batches, slices
 from civicpulse.llm.vocabulary import byte_level_encoding, encode, share_vocabulary
-from civicpulse.session import broadcast_if_small, materialize, read_parquet
+from civicpulse.session import materialize, read_parquet
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
@@ -107,7 +108,11 @@ def pack_documents(docs: DataFrame, vocabulary, size: int = SEQUENCE_TOKENS, sep
     slots = spark.createDataFrame(slot_rows(pack_lengths(histogram, size)), SLOTS)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(broadcast_if_small(before), ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before"))
+    # One row per task, so that it can be broadcast whatever the number of pieces.
+    before = before.groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before"))
+    by_length = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(size).cast("long")), lambda n: F.col("before")[n])
+    ranked = (pieces.join(F.broadcast(before.select("task", by_length.alias("before"))), "task")
+              .withColumn("rank", F.col("rank") + F.get("before", F.col("length").cast("int"))))
     place = F.col("rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(slots), "length")
             .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
