@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.llm.textbatch import map_batches, slices
-from civicpulse.session import broadcast_if_small, materialize, read_parquet
+from civicpulse.session import materialize, read_parquet
 
 REACH = 3  # words on either side whose hashes a chunk start must beat
 LONGEST = 12  # words after which a chunk ends anyway, as in a run of equal words
@@ -143,7 +143,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id
     that holds it. All rows and columns stay; most texts stay as they are."""
     spans = (repeated_passages(docs, min_words, doc_id, text).groupBy("doc_id", "text_hash")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")).toDF("_id", "_hash", "_spans"))
-    spans = broadcast_if_small(materialize(spans, "spans"))
+    spans = materialize(spans, "spans")
     same = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
     cut = F.when(F.col("_spans").isNotNull(), without_spans(F.col(text), F.col("_spans"))).otherwise(F.col(text))
     return docs.join(spans, same, "left").withColumn(text, cut).select(docs.columns)
