@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicpulse.llm.textbatch import hashed_words, map_batches, slices
+from civicpulse.llm.textbatch import group_ends, hashed_words, map_batches, slices
 from civicpulse.session import materialize, read_parquet
 
 K1, B = 1.2, 0.75
@@ -29,6 +29,7 @@ BLOCK_DOCS = 32
 FIRST_BLOCKS = 8
 COMMON_TERMS = 256
 SHARD_CHARS = 16_000_000
+HASHED_CHARS = 1_000_000
 QUERIES_AT_ONCE = 4000
 NO_ID = -2**63
 
@@ -41,11 +42,15 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def term_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(terms, texts, counts) sorted by term and text, and the words of each text."""
-    hashes, owner = hashed_words([(t or "").lower() for t in texts])
-    terms, place = np.unique(hashes, return_inverse=True)
-    pairs, counts = np.unique(place * len(texts) + owner, return_counts=True)
-    return terms[pairs // len(texts)], pairs % len(texts), counts, np.bincount(owner, minlength=len(texts))
+    """(terms, texts, counts), one for each term of each text, and the words of
+    each text. Words are hashed for a group of texts at a time, which bounds memory."""
+    found = []
+    for first, last in group_ends(texts, HASHED_CHARS):
+        hashes, owner = hashed_words([(t or "").lower() for t in texts[first:last]])
+        terms, place = np.unique(hashes, return_inverse=True)
+        pairs, counts = np.unique(place * (last - first) + owner, return_counts=True)
+        found.append((terms[pairs // (last - first)], pairs % (last - first) + first, counts, np.bincount(owner, minlength=last - first)))
+    return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, dtype=np.uint64), *[np.zeros(0, dtype=np.int64)] * 3)
 
 
 def layout(term: np.ndarray, doc: np.ndarray, count: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -157,16 +162,17 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = TOP, at_once: in
     Returns query_id, doc_id, score and rank (from 1). Equal scores rank by
     doc_id. A word that a query repeats counts as often. Queries that share no
     word with any document, NULL and empty ones among them, have no rows. Rows
-    with equal ids are documents and queries of their own. About `at_once`
-    queries are sent to the executors at a time, so the memory for them has a
-    bound; every such block of queries meets all shards.
+    with equal ids are documents and queries of their own, but queries of the same
+    words are searched once. About `at_once` different queries are sent to the
+    executors at a time, so the memory for them has a bound; every such block of
+    queries meets all shards.
     """
     spark = index.sparkSession
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             term, query, count, _ = term_counts(batch.column(1).to_pylist())
-            order = np.argsort(query, kind="stable")
+            order = np.lexsort((term, query))
             cuts = np.searchsorted(query[order], np.arange(1, batch.num_rows))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array([a.tobytes() for a in np.split(values[order], cuts)], pa.binary()) for values in (term, count))],
@@ -174,17 +180,19 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = TOP, at_once: in
 
     parsed = materialize(map_batches(queries.select(F.col(query_id).cast("long"), F.col(text)), parse,
                                      "query_id long, terms binary, counts binary"), "queries")
+    # Copies of a query, however many, are one search.
+    different = materialize(parsed.select("terms", "counts").distinct().withColumn("number", F.monotonically_increasing_id()), "searches")
     shards, n_docs, n_words = index.agg(F.count("*"), F.sum("n_docs"), F.sum("n_words")).first()
     is_first = F.pmod(F.xxhash64("shard"), F.lit(max(1, round(shards**0.5)))) == 0
-    blocks = -(-parsed.count() // at_once)
+    blocks = -(-different.count() // at_once)
     found = []
     for b in range(blocks):
-        rows = parsed.where(F.pmod(F.xxhash64("terms"), F.lit(blocks)) == b).collect()
+        rows = different.where(F.pmod(F.xxhash64("number"), F.lit(blocks)) == b).collect()
         terms = [np.frombuffer(r["terms"], "<u8") for r in rows]
         distinct = np.unique(np.concatenate([*terms, np.zeros(0, "<u8")]))
         counted = term_statistics(index, distinct)
         n = np.array([counted.get(t, 0) for t in distinct.tolist()])
-        shared = spark.sparkContext.broadcast(([r["query_id"] for r in rows], terms, [np.frombuffer(r["counts"], "<i8") for r in rows],
+        shared = spark.sparkContext.broadcast(([r["number"] for r in rows], terms, [np.frombuffer(r["counts"], "<i8") for r in rows],
                                                distinct, np.log1p(((n_docs or 0) - n + 0.5) / (n + 0.5)), (n_words or 0) / max(n_docs or 0, 1)))
         # The k-th best score in some of the shards is a floor for the others,
         # which then skip more and return little.
@@ -198,26 +206,27 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = TOP, at_once: in
     for more in found[1:]:
         hits = hits.union(more)
     best = Window.partitionBy("block", "query").orderBy(F.desc("score"), "doc_id")
-    return (hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "score", "rank"))
+    ranked = hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    asked = parsed.join(different, ["terms", "counts"]).select("query_id", "number")
+    return asked.join(ranked, "number").select("query_id", F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "score", "rank")
 
 
 def _search_shards(index: DataFrame, shared, floors: dict[int, float], block: int, k: int) -> DataFrame:
     """The best `k` documents of every shard for one block of queries, without those below a query's floor."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, terms, counts, distinct, weight, mean_length = shared.value
+        numbers, terms, counts, distinct, weight, mean_length = shared.value
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(row, weight, distinct, mean_length)
                 hits = [shard.search(t, c, k, floors.get(q, 0.0)) for q, (t, c) in enumerate(zip(terms, counts))]
                 query = np.repeat(np.arange(len(hits)), [len(h[0]) for h in hits])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(query), block)), pa.array(query), pa.array(ids, pa.int64()).take(pa.array(query)),
+                    [pa.array(np.full(len(query), block)), pa.array(query), pa.array(numbers, pa.int64()).take(pa.array(query)),
                      pa.array(np.concatenate([h[0] for h in hits])), pa.array(np.concatenate([h[1] for h in hits]))],
-                    names=["block", "query", "query_id", "doc_id", "score"])
+                    names=["block", "query", "number", "doc_id", "score"])
 
-    return map_batches(index.drop("shard", "n_docs", "n_words"), search, "block long, query long, query_id long, doc_id long, score double")
+    return map_batches(index.drop("shard", "n_docs", "n_words"), search, "block long, query long, number long, doc_id long, score double")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
