@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicpulse.operators import quality as q
+from civicpulse.operators.changes import merge_changes
 from civicpulse.operators.dimension import build_dimension, distinct_wards
+from civicpulse.operators.fact import attach_ward_version
 from civicpulse.operators.merge import eligible_rows, merge_files, merge_schedule
 from civicpulse.operators.raw_load import anti_join_versions, file_positions, first_appearance, with_positions
+from civicpulse.operators.running_checks import add_counts, check_counts, reports_by_merge
 from civicpulse.operators.staging import stage_requests
 from civicpulse.functions.casting import safe_timestamp
 from civicpulse.schema import FACT_COLUMNS, RAW_BUSINESS_COLUMNS, RAW_RECORD_SCHEMA
-from civicpulse.session import broadcast_if_small
+from civicpulse.session import broadcast_if_small, materialize
 from civicpulse.streaming.state import StreamState
 
 log = logging.getLogger(__name__)
@@ -94,7 +97,7 @@ def refresh_batch(state: StreamState, batch: DataFrame, batch_id: int, dates: li
                   fail_on_error: bool = False) -> None:
     """Load a micro-batch, then, if it holds daily files, restage, rebuild the
     dimension, merge every daily file of the batch into the fact in landing
-    order and run the quality report."""
+    order and report the quality after each of them."""
     spark = batch.sparkSession
     files = load_batch(state, batch, batch_id, null_safe=False)
     prev = state.latest_before(batch_id)
@@ -116,9 +119,9 @@ def refresh_batch(state: StreamState, batch: DataFrame, batch_id: int, dates: li
     raw = state.table_batches("raw", pending_batches)
     pending = raw.join(broadcast_if_small(schedule.select("landed_file")), "landed_file", "left_semi")
     staged = stage_requests(pending, carry=["landed_file"])
-    fact = merge_files(eligible_rows(staged, schedule), dates, prior_fact)
+    eligible = materialize(eligible_rows(staged, schedule), "eligible")
     fact_path = f"{state.root}/fact/batch={batch_id}"
-    fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(fact_path)
+    merge_files(eligible, dates, prior_fact).select(*FACT_COLUMNS).write.mode("overwrite").parquet(fact_path)
     # The raw table is append-only, so the wards seen so far are the previous
     # dimension's wards plus those of the rows appended since it was built.
     dim_batch = int(prev["dim_path"].rsplit("=", 1)[1]) if prev and prev["dim_path"] else -1
@@ -126,20 +129,40 @@ def refresh_batch(state: StreamState, batch: DataFrame, batch_id: int, dates: li
     wards = distinct_wards(stage_requests(new_rows))
     if dim_batch >= 0:
         wards = wards.unionByName(spark.read.parquet(prev["dim_path"]).select("ward")).distinct()
-    dim = build_dimension(wards, dates)
     dim_path = f"{state.root}/dim/batch={batch_id}"
-    dim.write.mode("overwrite").parquet(dim_path)
-    stored_fact, stored_dim = spark.read.parquet(fact_path), spark.read.parquet(dim_path)
-    report = q.quality_report(stored_fact, stored_dim).withColumn("batch_id", F.lit(batch_id))
-    state.write_batch("quality", batch_id, report)
+    build_dimension(wards, dates).write.mode("overwrite").parquet(dim_path)
+    report_merges(state, batch_id, eligible, schedule, prior_fact, dates, spark.read.parquet(dim_path))
     merged_to = schedule.where(F.col("merge_pos").isNotNull()).agg(F.max("merge_pos")).first()[0] or last_merge
     state.commit(batch_id, fact_path, dim_path, merged_to, 0)
-    failed = spark.read.parquet(f"{state.root}/quality/batch={batch_id}").where(F.col("status") == "fail").collect()
-    if failed:
-        msg = ", ".join(f"{r['check_name']}={r['failures']}" for r in failed)
-        if fail_on_error:
-            raise q.QualityCheckFailed(msg)
-        log.warning("quality checks failed after batch %s: %s", batch_id, msg)
+    failed = (spark.read.parquet(f"{state.root}/quality/batch={batch_id}").where(F.col("status") == "fail").groupBy("landed_file")
+              .agg(F.concat_ws(", ", F.sort_array(F.collect_list(F.concat("check_name", F.lit("="), "failures")))).alias("checks"))
+              .orderBy("landed_file").collect())
+    for row in failed:
+        log.warning("quality checks failed after %s: %s", row["landed_file"], row["checks"])
+    if failed and fail_on_error:
+        raise q.QualityCheckFailed(f"{failed[-1]['landed_file']}: {failed[-1]['checks']}")
+
+
+def report_merges(state: StreamState, batch_id: int, eligible: DataFrame, schedule: DataFrame, prior_fact: DataFrame | None,
+                  dates: list[dt.date], dimension: DataFrame) -> None:
+    """Store a quality report for every daily file of the batch.
+
+    What each merge wrote and replaced is counted, and the counts are carried on
+    from merge to merge and from batch to batch; the fact table is counted only if
+    no earlier batch has stored counts.
+    """
+    changes = materialize(merge_changes(eligible, prior_fact), "changes")
+    written = attach_ward_version(changes.select("merge_pos", "new.*"), dates, keep=["merge_pos"])
+    replaced = attach_ward_version(changes.where(F.col("old").isNotNull()).select("merge_pos", "old.*"), dates, keep=["merge_pos"])
+    by = ("merge_pos",)
+    changed = materialize(check_counts(written, by).unionByName(check_counts(replaced, by, sign=-1)), "check_counts")
+    before = state.newest("counts", batch_id)
+    if before is None:
+        before = check_counts(prior_fact) if prior_fact is not None else changed.drop("merge_pos").limit(0)
+    merges = schedule.where(F.col("merge_pos").isNotNull()).select("merge_pos", F.col("merge_file").alias("landed_file"), "merge_at").distinct()
+    report = reports_by_merge(before, changed, merges, dimension)
+    state.write_batch("quality", batch_id, report.drop("merge_pos").withColumn("batch_id", F.lit(batch_id)))
+    state.write_batch("counts", batch_id, add_counts(before, changed.drop("merge_pos")).coalesce(1))
 
 
 def start_refresh_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
@@ -159,6 +182,11 @@ def start_refresh_stream(spark: SparkSession, landing_dir: str, state_dir: str,
             .trigger(availableNow=True).start())
 
 
+def quality_reports(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The stored quality reports, seven rows for each daily file."""
+    return StreamState(spark, state_dir).table_upto("quality", 2**62)
+
+
 def current_fact(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The fact table after the last committed micro-batch."""
     st = StreamState(spark, state_dir).latest_before(2**62)

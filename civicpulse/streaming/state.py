@@ -50,6 +50,12 @@ class StreamState:
         df = self.spark.read.parquet(f"{self.root}/{name}")
         return df.where(F.col("batch") < batch_id).drop("batch")
 
+    def newest(self, name: str, batch_id: int) -> DataFrame | None:
+        """What the newest batch before `batch_id` that wrote to a per-batch table wrote there."""
+        ids = [int(n.split("=", 1)[1]) for n in list_subdirs(self.spark, f"{self.root}/{name}") if n.startswith("batch=")]
+        earlier = [i for i in ids if i < batch_id]
+        return self.spark.read.parquet(f"{self.root}/{name}/batch={max(earlier)}") if earlier else None
+
     def table_batches(self, name: str, batch_ids: list[int]) -> DataFrame | None:
         """Rows of a per-batch table written by the given batches only (the
         batch column is a partition, so other batches are not read)."""

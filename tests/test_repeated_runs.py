@@ -54,6 +54,14 @@ def test_unknown_columns_fail_the_load(spark, tmp_path):
         incremental.raw_idempotent_load(spark, str(tmp_path))
 
 
+def test_a_run_after_a_stopped_append_succeeds(spark, small_dir, tmp_path):
+    """A run that stopped during its first append leaves a folder with part of the rows and no success marker."""
+    stopped = tmp_path / "w" / "raw_requests" / "run=daily_20260106-stopped"
+    read_parquet(spark, small_dir, "request_versions").limit(3).write.parquet(str(stopped / "_temporary" / "0"))
+    want = Counter(map(str, ingestion.daily_incremental_ingest(spark, small_dir, warehouse=str(tmp_path / "clean")).collect()))
+    assert want and Counter(map(str, ingestion.daily_incremental_ingest(spark, small_dir, warehouse=str(tmp_path / "w")).collect())) == want
+
+
 def test_a_repeated_daily_run_appends_nothing_and_keeps_earlier_landings(spark, medium_dir, tmp_path):
     wh = str(tmp_path / "w")
     first = ingestion.daily_incremental_ingest(spark, medium_dir, warehouse=wh)

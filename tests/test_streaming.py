@@ -1,16 +1,16 @@
 """Streaming jobs: a stopped and resumed stream ends where a single run does."""
 
-import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from civicpulse.operators.quality import quality_report
 from civicpulse.plans import incremental
 from civicpulse.plans.pipeline import ward_dimension
 from civicpulse.session import read_parquet
 from civicpulse.sources.tables import current_change_dates
 from civicpulse.streaming.raw_stream import (
-    LANDED_SCHEMA, current_dimension, current_fact, current_raw, start_raw_stream, start_refresh_stream,
+    LANDED_SCHEMA, current_dimension, current_fact, current_raw, quality_reports, start_raw_stream, start_refresh_stream,
 )
 
 
@@ -32,13 +32,21 @@ def test_refresh_stream_resumes_to_the_replayed_fact(spark, small_dir, tmp_path)
     # Two arrivals; the stream stops after the first and resumes from its checkpoint.
     _land(spark, small_dir, landing, files[:half])
     start_refresh_stream(spark, landing, state, ckpt, dates).awaitTermination()
+    recounts = [quality_report(current_fact(spark, state), current_dimension(spark, state)).collect()]
     _land(spark, small_dir, landing, files[half:])
     start_refresh_stream(spark, landing, state, ckpt, dates).awaitTermination()
     got = Counter(tuple(r) for r in current_fact(spark, state).select("sr_number", "last_modified_date").collect())
     want = Counter(tuple(r) for r in incremental.fact_incremental_merge(spark, small_dir)
                    .select("sr_number", "last_modified_date").collect())
     assert got == want
-    assert os.path.isdir(os.path.join(state, "quality"))
+    reports = quality_reports(spark, state)
+    daily = [f for f in files if f.startswith("daily_")]
+    assert Counter(r["landed_file"] for r in reports.collect()) == {f: 7 for f in daily}
+    # At both stops, the running counts are where a recount of the whole table is.
+    recounts.append(quality_report(current_fact(spark, state), current_dimension(spark, state)).collect())
+    for last, recount in zip(([f for f in files[:half] if f in daily][-1], daily[-1]), recounts):
+        found = reports.where(F.col("landed_file") == last).select("check_name", "severity", "failures", "status")
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, recount))
     dim = Counter(tuple(r) for r in current_dimension(spark, state).collect())
     assert dim == Counter(tuple(r) for r in ward_dimension(spark, small_dir).collect())
 
