@@ -197,7 +197,7 @@ def map_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # Containment is stated directly: every ring edge of every ward whose bounding
 # box holds the point is tested with the crossing-number rule.
 
-_SHAPES_SQL = """shapes AS (
+SHAPES_SQL = """shapes AS (
   SELECT map_name, CAST(trim(ward) AS INTEGER) AS ward,
          CASE json_extract_string(the_geom, '$.type')
            WHEN 'Polygon' THEN [CAST(json_extract(the_geom, '$.coordinates') AS DOUBLE[][][])]
@@ -216,7 +216,7 @@ boxes AS (
 )"""
 
 
-def _containing_sql(points: str, map_filter: str) -> str:
+def containing_sql(points: str, map_filter: str) -> str:
     """CTEs ending in `hits`: (pid, ward) for every point of `points` (with
     pid, longitude, latitude) inside a ward of the maps selected by
     `map_filter` (a condition on b.map_name / p columns)."""
@@ -238,7 +238,7 @@ tested AS (
 hits AS (SELECT pid, map_name, ward FROM tested WHERE crossings % 2 = 1 AND NOT on_edge)"""
 
 
-def _located_sql(columns: list[str], extra_where: str = "TRUE") -> str:
+def located_sql(columns: list[str], extra_where: str = "TRUE") -> str:
     cols = list(dict.fromkeys(columns + ["latitude", "longitude"]))
     return f"""{fact_sql(cols)},
 located AS (
@@ -248,9 +248,9 @@ located AS (
 
 
 def _point_in_map_sql(map_name: str, out: str) -> str:
-    return f"""{_located_sql(["sr_number", "ward", "created_date"])},
-{_SHAPES_SQL},
-{_containing_sql("located", f"b.map_name = '{map_name}'")}
+    return f"""{located_sql(["sr_number", "ward", "created_date"])},
+{SHAPES_SQL},
+{containing_sql("located", f"b.map_name = '{map_name}'")}
 SELECT l.sr_number, l.ward AS recorded_ward, l.created_date, h.ward AS {out}
 FROM located l LEFT JOIN hits h ON h.pid = l.pid"""
 
@@ -258,9 +258,9 @@ FROM located l LEFT JOIN hits h ON h.pid = l.pid"""
 POINT_IN_CURRENT_WARD_SQL = _point_in_map_sql("current", "current_ward")
 POINT_IN_OLD_WARD_SQL = _point_in_map_sql("old", "old_ward")
 
-_PAIRINGS_SQL = f"""{_located_sql(["created_date", "ward"], "year(created_date) BETWEEN 2022 AND 2024")},
-{_SHAPES_SQL},
-{_containing_sql("located", "b.map_name = 'current'")},
+_PAIRINGS_SQL = f"""{located_sql(["created_date", "ward"], "year(created_date) BETWEEN 2022 AND 2024")},
+{SHAPES_SQL},
+{containing_sql("located", "b.map_name = 'current'")},
 pairs AS (
   SELECT CAST(year(l.created_date) AS BIGINT) AS request_year, l.ward, h.ward AS current_ward
   FROM located l LEFT JOIN hits h ON h.pid = l.pid
@@ -281,9 +281,9 @@ CURRENT_MAP_VOLUME_SQL = f"""{_PAIRINGS_SQL}
 SELECT request_year, current_ward AS ward, count(*) AS current_map_request_volume FROM pairs
 WHERE current_ward IS NOT NULL GROUP BY ALL"""
 
-WARD_REASSIGNMENT_FLOWS_SQL = f"""{_located_sql([])},
-{_SHAPES_SQL},
-{_containing_sql("located", "b.map_name IN ('old', 'current')")},
+WARD_REASSIGNMENT_FLOWS_SQL = f"""{located_sql([])},
+{SHAPES_SQL},
+{containing_sql("located", "b.map_name IN ('old', 'current')")},
 olds AS (SELECT pid, ward FROM hits WHERE map_name = 'old'),
 totals AS (SELECT ward, count(*) AS n FROM olds GROUP BY ward)
 SELECT o.ward AS old_ward, c.ward AS current_ward, count(*) AS requests,
@@ -291,30 +291,30 @@ SELECT o.ward AS old_ward, c.ward AS current_ward, count(*) AS requests,
 FROM olds o JOIN totals t ON t.ward = o.ward LEFT JOIN hits c ON c.pid = o.pid AND c.map_name = 'current'
 GROUP BY o.ward, c.ward"""
 
-UNASSIGNED_POINTS_SQL = f"""{_located_sql(["sr_number"])},
-{_SHAPES_SQL},
-{_containing_sql("located", "b.map_name = 'current'")}
+UNASSIGNED_POINTS_SQL = f"""{located_sql(["sr_number"])},
+{SHAPES_SQL},
+{containing_sql("located", "b.map_name = 'current'")}
 SELECT * FROM (
   SELECT l.sr_number, l.latitude, l.longitude, count(h.ward) AS matches
   FROM located l LEFT JOIN hits h ON h.pid = l.pid GROUP BY l.pid, l.sr_number, l.latitude, l.longitude
 ) WHERE matches <> 1"""
 
-MAP_AGREEMENT_SQL = f"""{_located_sql(["ward", "created_date"], "ward IS NOT NULL AND created_date IS NOT NULL")},
-{_SHAPES_SQL},
+MAP_AGREEMENT_SQL = f"""{located_sql(["ward", "created_date"], "ward IS NOT NULL AND created_date IS NOT NULL")},
+{SHAPES_SQL},
 forced AS (
   SELECT l.*, CASE WHEN l.created_date < (SELECT CAST(min(CAST(effective_from AS DATE)) AS TIMESTAMP)
                                           FROM map_changes WHERE boundary_version = 'current')
                    THEN 'old' ELSE 'current' END AS boundary_version
   FROM located l
 ),
-{_containing_sql("forced", "b.map_name = p.boundary_version AND b.ward = p.ward")}
+{containing_sql("forced", "b.map_name = p.boundary_version AND b.ward = p.ward")}
 SELECT CAST(year(f.created_date) AS BIGINT) AS request_year, f.boundary_version,
        count(*) AS located_requests, count(h.pid) AS agreeing_requests,
        {percent_sql("count(h.pid)", "count(*)")} AS agreement_percent
 FROM forced f LEFT JOIN hits h ON h.pid = f.pid
 GROUP BY ALL"""
 
-GEOMETRY_PARSE_SQL = f"""WITH {_SHAPES_SQL},
+GEOMETRY_PARSE_SQL = f"""WITH {SHAPES_SQL},
 pos AS (SELECT map_name, ward, g, flatten(flatten(g)) AS p FROM shapes)
 SELECT map_name, ward, CAST(len(g) AS INTEGER) AS polygon_count, CAST(len(flatten(g)) AS INTEGER) AS ring_count,
        CAST(len(p) AS BIGINT) AS vertex_count,

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["request_versions", "request_json", "ward_shapes", "map_changes", "run_cursors", "resolution_targets"]
+TABLES = ["request_versions", "request_json", "ward_shapes", "map_changes", "run_cursors", "resolution_targets", "map_seed",
+          "map_history_shapes"]
 
 
 def run_sql(data_dir: str, sql: str):
