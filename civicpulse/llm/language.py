@@ -11,7 +11,6 @@ a few gathers and additions over the whole batch of windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ FILTERS = 16
 TEXTS_PER_LANGUAGE = 300
 WINDOWS_PER_TEXT = 4
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,7 +80,7 @@ class LanguageModel:
                 total[:, c] = np.bincount(owner, weighted[:, c], minlength=len(texts))
             total /= np.maximum(np.bincount(owner, held, minlength=len(texts)), 1)[:, None]
         share, best = softmax(total), total.argmax(axis=1)
-        known = np.array([bool(self.languages) and LETTER.search(t or "") is not None for t in texts], dtype=bool)
+        known = np.array([bool(self.languages) and any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
         names = [self.languages[b] if k else UNDETERMINED for b, k in zip(best.tolist(), known.tolist())]
         return names, np.where(known, share[np.arange(len(texts)), best], 0.0)
 
