@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicpulse.llm.textbatch import map_batches, slices
+from civicpulse.llm.textbatch import free_name, map_batches, slices
+from civicpulse.operators.key_filter import bitmap, key_slot, with_membership
 from civicpulse.session import materialize, read_parquet
 
 REACH = 3  # words on either side whose hashes a chunk start must beat
@@ -117,9 +118,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     chunks = materialize(chunk_digests(docs), "chunks")
     key = F.coalesce("doc_id", F.lit(2**63 - 1))
-    shared = (chunks.groupBy("digest").agg(F.min(key).alias("first_doc_id"), F.max(key).alias("last"))
-              .where("first_doc_id < last").select("digest", "first_doc_id"))
-    later = chunks.join(shared, "digest").where(key > F.col("first_doc_id")).drop("digest").distinct()
+    shared = materialize(chunks.groupBy("digest").agg(F.min(key).alias("first_doc_id"), F.max(key).alias("last"))
+                         .where("first_doc_id < last").select("digest", "first_doc_id"), "shared")
+    # Most digests occur once and need not be shuffled again.
+    candidates = with_membership(chunks, bitmap(shared, key_slot("digest")), key_slot("digest"), "may_repeat").where("may_repeat").drop("may_repeat")
+    later = candidates.join(shared.hint("merge"), "digest").where(key > F.col("first_doc_id")).drop("digest").distinct()
     document = Window.partitionBy("doc_id", "text_hash").orderBy("start")
     reached = F.max("last_word").over(document.rowsBetween(Window.unboundedPreceding, -1))
     # Spans that overlap or touch make one passage.
@@ -140,13 +143,16 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with every repeated passage cut out of all texts but the first
-    that holds it. All rows and columns stay; most texts stay as they are."""
-    spans = (repeated_passages(docs, min_words, doc_id, text).groupBy("doc_id", "text_hash")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")).toDF("_id", "_hash", "_spans"))
-    spans = materialize(spans, "spans")
-    same = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    cut = F.when(F.col("_spans").isNotNull(), without_spans(F.col(text), F.col("_spans"))).otherwise(F.col(text))
-    return docs.join(spans, same, "left").withColumn(text, cut).select(docs.columns)
+    that holds it. All rows and columns stay; most texts stay as they are, NULL
+    and empty ones among them, and are not shuffled. Equal rows are cut alike."""
+    found = materialize(repeated_passages(docs, min_words, doc_id, text), "spans")
+    of_id, of_hash, cuts, may_have = (free_name(docs, name) for name in ("span_id", "span_hash", "spans", "may_have_spans"))
+    spans = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end"))).toDF(of_id, of_hash, cuts)
+    tested = with_membership(docs, bitmap(found, key_slot("doc_id", "text_hash")), key_slot(F.col(doc_id).cast("long"), F.xxhash64(text)), may_have)
+    same = F.col(doc_id).cast("long").eqNullSafe(F.col(of_id)) & (F.xxhash64(text) == F.col(of_hash))
+    cut = F.when(F.col(cuts).isNotNull(), without_spans(F.col(text), F.col(cuts))).otherwise(F.col(text))
+    joined = tested.where(F.col(may_have)).join(spans.hint("merge"), same, "left").withColumn(text, cut)
+    return tested.where(~F.col(may_have)).select(docs.columns).unionByName(joined.select(docs.columns))
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

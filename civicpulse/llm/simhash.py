@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.llm.components import connected_components
 from civicpulse.llm.textbatch import free_name, map_batches, slices
+from civicpulse.operators.key_filter import bitmap, with_membership
 from civicpulse.session import broadcast_if_small, materialize, read_parquet
 
 SHINGLE_WORDS = 3
@@ -133,7 +134,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     rows = materialize(with_fingerprints(docs, words, text, mark).withColumn(row, F.monotonically_increasing_id()), "marked")
     keys = rows.select(F.col(mark).alias("fingerprint"), F.col(row).alias("row"), F.col(doc_id).alias("id"))
     first = with_roots(keys, max_bits, crowd).groupBy("root").agg(F.min(F.struct(F.isnull("id"), "id", "row")).alias("first"))
-    return rows.join(first.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
+    # One bit for each row says whether it stays, so the texts are not shuffled.
+    kept = free_name(rows, "kept")
+    return with_membership(rows, bitmap(first, F.col("first.row")), F.col(row), kept).where(F.col(kept)).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
