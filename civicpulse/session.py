@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +38,45 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared work root for one run of a job."""
-    root = work_root(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return note_made(f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")
+
+
+# Folders that this process has made. Only these are ever deleted.
+_MADE: set[str] = set()
+# Intermediate tables of the open `temporary_tables` blocks, innermost last.
+_TEMPORARY: list[list[str]] = []
+
+
+def note_made(path: str) -> str:
+    """Remember a new folder, which nothing had written to before, as made by this process."""
+    _MADE.add(path)
+    return path
+
+
+def made_under(path: str) -> list[str]:
+    """The folders below `path` that this process has made and not deleted."""
+    return sorted(folder for folder in _MADE if folder.startswith(f"{path}/"))
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process has made, or a part of one."""
+    if not any(path == folder or path.startswith(f"{folder}/") for folder in _MADE):
+        raise ValueError(f"not made by this process: {path}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _MADE.discard(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that `materialize` stores inside the block when it ends.
+    What the block returns must be stored elsewhere by then."""
+    _TEMPORARY.append([])
+    try:
+        yield
+    finally:
+        for path in _TEMPORARY.pop():
+            delete_made(spark, path)
 
 
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
@@ -46,6 +85,8 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     (and retries after a lost executor) read the stored result instead of
     recomputing it. Unlike an eager checkpoint, the data is computed once."""
     path = new_work_dir(df.sparkSession, name)
+    if _TEMPORARY:
+        _TEMPORARY[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
