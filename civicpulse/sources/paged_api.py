@@ -11,7 +11,7 @@ other error fails at once.
 Usage:
     spark.dataSource.register(RequestApiSource)
     df = (spark.read.format("city_requests_api")
-          .option("url", "https://.../resource.json")   # or option("parquet", path)
+          .option("url", "https://.../resource.json")
           .option("start", "2025-11-15T00:00:00").option("end", "2026-01-06T00:00:00")
           .option("slices", "16").option("page_size", "1000").load())
 """
