@@ -24,6 +24,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from civicpulse.llm.textbatch import map_batches, slices
 from civicpulse.llm.vocabulary import byte_characters, share_vocabulary
@@ -32,6 +35,26 @@ from civicpulse.session import read_parquet
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+")
 SLICE_CHARS = 16_000_000
+
+
+@lru_cache(maxsize=1)
+def differing_characters() -> tuple[str, str]:
+    """Letters and digits that the `tokenizers` library takes for symbols, as its
+    Unicode tables are older than those of `regex`, and those that it gives another
+    lower-case form than Python does."""
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    listed = Split(Regex(r"[\p{L}\p{N}]+"), "removed", invert=True).pre_tokenize_str(everything)
+    found = set("".join(regex.findall(r"[\p{L}\p{N}]+", everything)))
+    unlisted, lower = found.difference(*(run for run, _ in listed)), Lowercase().normalize_str
+    return "".join(sorted(unlisted)), "".join(sorted(c for c in found if lower(c) != c.lower()))
+
+
+def words_without(characters: str) -> regex.Pattern:
+    """The pattern of words where `characters` are neither letters nor digits."""
+    if not characters:
+        return WORDS
+    return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{characters}]]+|[\p{{N}}--[{characters}]]"
+                         rf"|(?:[^{WHITE_SPACE}\p{{L}}\p{{N}}]|[{characters}])+")
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -46,7 +69,8 @@ class WordNumbers(dict):
 class PairIndexEncoder:
     """Encoder and decoder for one vocabulary file of the `tokenizers` library."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, unlisted: str = "", recased: str = ""):
+        self.differing, self.strict_words = {*unlisted, *recased}, words_without(unlisted)
         spec = json.loads(spec)
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"]
@@ -132,7 +156,11 @@ class PairIndexEncoder:
                 words.append(part)
             else:
                 # Capital sigma has two lower-case forms; the vocabulary wants the usual one everywhere.
-                words += WORDS.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                if part.isascii() or self.differing.isdisjoint(part):
+                    words += WORDS.findall(part.lower())
+                else:
+                    words += self.strict_words.findall(Lowercase().normalize_str(part))
         return words
 
     def encode_batch(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str]]:
@@ -159,8 +187,8 @@ class PairIndexEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(spec: str) -> PairIndexEncoder:
-    return PairIndexEncoder(spec)
+def encoder(spec: str, differing: tuple[str, str]) -> PairIndexEncoder:
+    return PairIndexEncoder(spec, *differing)
 
 
 def encode_documents(docs: DataFrame, vocabulary, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,11 +196,12 @@ def encode_documents(docs: DataFrame, vocabulary, doc_id: str = "doc_id", text:
     (little-endian unsigned 32-bit integers) and decoded.
 
     NULL, empty and blank texts have no tokens and decode to an empty text.
-    Every row is encoded for itself, whatever its id.
+    Every row is encoded for itself, whatever its id, and no rows give none.
     """
+    differing = differing_characters()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = encoder(vocabulary.value)
+        model = encoder(vocabulary.value, differing)
         for batch in slices(batches, max_chars=SLICE_CHARS):
             ids, decoded = model.encode_batch(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(

@@ -2,9 +2,10 @@
 
 Random indexing gives every word a fixed sparse vector of -1, 0 and 1; a word's
 context vector is the sum of the fixed vectors of its neighbours in the training
-texts. A document is the mean of its words' context vectors, together with how
-often its words' fixed vectors agree, over the whole text and from one word to
-the next, which is high for repetitive texts. A two-layer network turns that into a calibrated probability.
+texts. A document is the mean of its words' context vectors beside the mean of its
+pair vectors. The vector of a pair of neighbouring words is the product of their
+fixed vectors, place by place, so it carries which words follow each other. A
+two-layer network turns both means into a calibrated probability.
 
 Words are hashed to a fixed number of rows, so the model has one size whatever
 the vocabulary of the corpus, and is sent to the executors as it is.
@@ -74,20 +75,18 @@ def add_contexts(rows: np.ndarray, owner: np.ndarray, out: np.ndarray) -> None:
 
 def pooled(texts: list[str | None], contexts: np.ndarray) -> np.ndarray:
     """Feature row of every text; a text without words has zeros throughout."""
-    out = np.zeros((len(texts), DIMENSIONS + 3))
+    out = np.zeros((len(texts), 2 * DIMENSIONS))
     rows, owner = word_rows(texts)
     if not len(rows):
         return out
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     counts = np.diff(np.append(starts, len(rows)))[:, None]
     which = owner[starts]
-    mean = np.add.reduceat(contexts[rows], starts, axis=0) / counts
-    fixed = np.add.reduceat(index_vectors()[rows], starts, axis=0)
-    # Squared length of the summed vectors beyond what distinct words would give.
-    repeated = ((fixed**2).sum(axis=1, keepdims=True) - NONZERO * counts) / (NONZERO * counts**2)
-    again = np.append(rows[1:] == rows[:-1], False) & (np.append(owner[1:], -1) == owner)
-    again = np.add.reduceat(again, starts, dtype=np.float64)[:, None] / counts
-    out[which] = np.hstack([mean, again, np.linalg.norm(mean, axis=1, keepdims=True), np.log(np.maximum(repeated, 0) + 1e-3)])
+    pairs = index_vectors()[rows]
+    pairs[:-1] *= pairs[1:]
+    pairs[np.append(starts[1:], len(rows)) - 1] = 0  # the last word of a text has no next one
+    out[which, :DIMENSIONS] = np.add.reduceat(contexts[rows], starts, axis=0) / counts
+    out[which, DIMENSIONS:] = np.add.reduceat(pairs, starts, axis=0) / counts
     return out
 
 
@@ -136,7 +135,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAI
 def score_texts(docs: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:
     """`docs` with the column `name`, which replaces one of that name: the quality
     of each whole text, 0 to 1. NULL, empty and blank texts share the score of a
-    text without words."""
+    text without words. Repeated rows are scored alike, and no rows give none."""
     docs = docs.drop(name)
     shared, position = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
 
