@@ -98,9 +98,13 @@ def needed_for(columns: list[str]) -> tuple[list[str], bool, list[str]]:
 
 
 def build_fact_columns(staged: DataFrame, dates: list[dt.date], columns: list[str]) -> DataFrame:
-    """Only the listed fact columns of the full build (see build_fact)."""
+    """Only the listed fact columns of the full build (see build_fact), in as many
+    rows: several change dates give a request one row each, whatever is listed."""
     wanted = list(dict.fromkeys(columns))
     needed, versioned, tiebreak = needed_for(wanted)
+    if len(dates) > 1 and not versioned:
+        more = [c for c in ("ward", "created_date") if c not in needed]
+        needed, versioned, tiebreak = needed + more, True, tiebreak + more
     latest = latest_per_key(staged.select(*needed), tiebreak=tiebreak)
     if versioned:
         if len(dates) == 1:

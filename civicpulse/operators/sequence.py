@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _EPOCH = dt.date(1970, 1, 1)
 # Bucket number given to rows with a NULL time, so they sort after all others.
 _NULL_BUCKET = 2**62
+# Rows of one group and time are spread over this many cells.
+PARTS_PER_TIME = 32
 
 
 def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previous_ts",
@@ -21,30 +23,36 @@ def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previ
     (ascending, NULLs last) when given, else in any order.
 
     A plain lag over partitionBy(keys) sends a whole group to one task, and a
-    single address can hold a large share of all requests. Here each group is
-    split into hour buckets (wall-clock hours, so the numbering follows the
-    time order): the lag runs within (group, hour), and the first row of each
-    bucket takes the last time of the group's previous non-empty bucket from
-    a per-bucket summary, itself lagged over the group's hours. That summary
-    has at most one row per row and, per group, one row per hour of history.
-    Rows with a NULL time form a final bucket. The keys are
-    compared as one struct, in which NULL equals NULL: plain equality lets the
-    join reuse the partitioning of the window.
+    single address can hold a large share of all requests. But only the first of
+    the rows with one time follows an earlier time; the others follow that same
+    time. So rows are spread by group, time and a hash of their columns, and the
+    first of each such cell competes for being the first of its time. The times
+    are then compared without the rows: within an hour, and from hour to hour.
+    One task holds at most the distinct times of a group in one hour, or the hours
+    of a group, or rows that are equal in every column. Keys and times are compared
+    as structs, in which NULL equals NULL.
     """
-    hours = F.datediff(F.col(ts), F.lit(_EPOCH)).cast("long") * F.lit(24) + F.hour(F.col(ts))
-    bucket = F.coalesce(hours, F.lit(_NULL_BUCKET).cast("long"))
-    d = df.select(F.struct(*keys).alias("_key"), *[c for c in df.columns if c not in keys], bucket.alias("_bucket"))
-    order = [F.col(ts).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in (tiebreak or [])]
-    w = Window.partitionBy("_key", "_bucket").orderBy(*order)
-    d = d.withColumn("_prev_in", F.lag(ts).over(w)).withColumn("_rn", F.row_number().over(w))
-
-    summary = d.groupBy("_key", "_bucket").agg(F.max(ts).alias("_last"))
-    wb = Window.partitionBy("_key").orderBy("_bucket")
-    summary = summary.withColumn("_prev_bucket_last", F.lag("_last").over(wb)).drop("_last")
-    joined = d.join(summary, ["_key", "_bucket"], "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_in"))
-    columns = [F.col(f"_key.{c}").alias(c) if c in keys else F.col(c) for c in df.columns]
-    return joined.select(*columns, prev.alias(out))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(PARTS_PER_TIME))
+    cell = F.struct(F.struct(*keys).alias("key"), F.col(ts).alias("at"), part.alias("part"))
+    in_cell = Window.partitionBy("_cell").orderBy(ts, *(F.col(c).asc_nulls_last() for c in tiebreak or []))
+    rows = df.select(cell.alias("_cell"), *(c for c in df.columns if c not in keys)).withColumn("_place", F.row_number().over(in_cell))
+
+    hour = F.datediff("_cell.at", F.lit(_EPOCH)).cast("long") * 24 + F.hour("_cell.at")
+    order = [field for i, c in enumerate(tiebreak or []) for field in (F.col(c).isNull().alias(f"null{i}"), F.col(c).alias(f"value{i}"))]
+    firsts = rows.where(F.col("_place") == 1).select(
+        "_cell.key", F.coalesce(hour, F.lit(_NULL_BUCKET)).alias("hour"), "_cell.at", F.struct(*order, "_cell.part").alias("first"))
+    times = firsts.repartition("key", "hour").groupBy("key", "hour", "at").agg(F.min("first")["part"].alias("part"))
+    in_hour = Window.partitionBy("key", "hour").orderBy("at")
+    times = times.withColumn("before", F.lag("at").over(in_hour)).withColumn("place", F.row_number().over(in_hour))
+    hours = times.groupBy("key", "hour").agg(F.max("at").alias("last"))
+    hours = hours.select("key", "hour", F.lag("last").over(Window.partitionBy("key").orderBy("hour")).alias("hour_before"))
+    before = F.when(F.col("place") == 1, F.col("hour_before")).otherwise(F.col("before"))
+    leading = times.join(hours, ["key", "hour"]).select(
+        F.struct("key", "at", "part").alias("_cell"), before.alias("_before"), F.lit(True).alias("_leads"))
+
+    previous = F.when(F.col("_leads") & (F.col("_place") == 1), F.col("_before")).otherwise(F.col(ts))
+    columns = [F.col(f"_cell.key.{c}").alias(c) if c in keys else F.col(c) for c in df.columns]
+    return rows.join(leading, "_cell", "left").select(*columns, previous.alias(out))
 
 
 def top_k_per_group(df: DataFrame, keys: list[str], order: list, k: int, rank_col: str | None = None) -> DataFrame:

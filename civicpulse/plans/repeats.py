@@ -50,16 +50,35 @@ def repeat_flags_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
         "days_since_previous", "possible_duplicate")
 
 
+def repeats_per_address(fact: DataFrame, excluded: list[str] | None = None, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per address and type: requests, quick repeats, official duplicates, and the
+    first and last creation times.
+
+    Whether a request is a quick repeat depends on its day alone: all but the first
+    of a day are, and the first is if an earlier day is near enough. So requests are
+    counted per day before days are compared, however many one address has.
+    """
+    keys = ["street_address", "sr_type"]
+    per_day = _eligible(fact, NOT_LOCATION_BOUND if excluded is None else excluded).groupBy(
+        *keys, F.to_date("created_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("duplicate", F.lit(False))).alias("official"),
+        F.min("created_date").alias("first"), F.max("created_date").alias("last"))
+    before = F.lag("day").over(Window.partitionBy(*keys).orderBy(F.col("day").asc_nulls_last()))
+    near = F.coalesce(F.datediff("day", before) <= days, F.lit(False)).cast("int")
+    repeats = F.when(F.col("day").isNull(), F.lit(0)).otherwise(F.col("n") - 1 + near)
+    return per_day.withColumn("repeats", repeats).groupBy(*keys).agg(
+        F.sum("n").alias("total_requests"), F.sum("repeats").alias("short_window_repeat_requests"),
+        F.sum("official").alias("official_duplicate_requests"),
+        F.min("first").alias("first_created"), F.max("last").alias("last_created"))
+
+
 def repeat_complaints_by_type(spark: SparkSession, data_dir: str, min_requests: int = 1000) -> DataFrame:
     """Per request type with at least min_requests requests: the share of quick
     repeats at one address beside the share officially marked duplicate,
     highest repeat share first."""
-    flagged = flag_repeats(fact_table(spark, data_dir, REPEAT_COLUMNS))
-    per_type = flagged.groupBy("sr_type").agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        F.count_if(F.coalesce(F.col("duplicate"), F.lit(False))).alias("official_duplicate_requests"),
-        F.sum("possible_duplicate").cast("bigint").alias("short_window_repeat_requests"),
-    ).where(F.col("total_requests") >= min_requests)
+    counts = ["total_requests", "official_duplicate_requests", "short_window_repeat_requests"]
+    per_address = repeats_per_address(fact_table(spark, data_dir, REPEAT_COLUMNS))
+    per_type = per_address.groupBy("sr_type").agg(*(F.sum(c).alias(c) for c in counts)).where(F.col("total_requests") >= min_requests)
     return per_type.select(
         "sr_type", "total_requests", "official_duplicate_requests",
         percent_of("official_duplicate_requests", "total_requests").alias("official_duplicate_ratio_percent"),
@@ -71,13 +90,8 @@ def repeat_complaints_by_type(spark: SparkSession, data_dir: str, min_requests:
 def address_repeat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and types with at least two requests: how many requests, how
     many quick repeats, and the first and last creation times."""
-    flagged = flag_repeats(fact_table(spark, data_dir, REPEAT_COLUMNS))
-    return flagged.groupBy("street_address", "sr_type").agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        F.sum("possible_duplicate").cast("bigint").alias("short_window_repeat_requests"),
-        F.min("created_date").alias("first_created"),
-        F.max("created_date").alias("last_created"),
-    ).where(F.col("total_requests") >= 2)
+    return repeats_per_address(fact_table(spark, data_dir, REPEAT_COLUMNS)).where(F.col("total_requests") >= 2).select(
+        "street_address", "sr_type", "total_requests", "short_window_repeat_requests", "first_created", "last_created")
 
 
 def repeat_chain_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
