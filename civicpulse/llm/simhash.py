@@ -90,7 +90,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD)
     entries = entries.select("fingerprint", "side", "variant", F.explode(
         F.when(F.col("crowded"), finer).otherwise(F.array(F.lit(-1).cast("long")))).alias("finer"))
     key = ["side", "variant", "finer"]
-    pairs = entries.withColumnRenamed("fingerprint", "a").join(entries.withColumnRenamed("fingerprint", "b"), key)
+    # Spark sizes the entries by the table they come from, a 64th of their number, and would broadcast them.
+    pairs = entries.withColumnRenamed("fingerprint", "a").join(entries.withColumnRenamed("fingerprint", "b").hint("merge"), key)
     return pairs.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
 
 
