@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicpulse.session import broadcast_if_small
+from civicpulse.operators.key_filter import bitmap, key_slot, with_membership
+from civicpulse.session import broadcast_if_small, materialize
 
 DAILY_PREFIX = "daily_"
 
@@ -45,19 +46,25 @@ def first_appearance(rows: DataFrame, null_safe: bool = False) -> DataFrame:
     Adds `appended` (boolean). With null_safe=False a row with a NULL key
     part is always appended; with null_safe=True NULL counts as a value, so
     such rows are deduplicated across files like any other.
+
+    Only keys that several files hold can make a difference. Rows that a bitmap
+    of those keys rules out are appended as they are, without a shuffle.
     """
+    key = ["sr_number", "last_modified_date"]
     key_ok = F.col("sr_number").isNotNull() & F.col("last_modified_date").isNotNull()
     keyed = rows if null_safe else rows.where(key_ok)
-    first = keyed.groupBy("sr_number", "last_modified_date").agg(F.min("file_pos").alias("_first_pos"))
-    first = first.withColumnRenamed("sr_number", "_k_sr").withColumnRenamed("last_modified_date", "_k_lmd")
+    landed = keyed.groupBy(*key).agg(F.min("file_pos").alias("_first_pos"), F.max("file_pos").alias("_last_pos"))
+    again = materialize(landed.where("_first_pos < _last_pos").select(
+        F.col("sr_number").alias("_k_sr"), F.col("last_modified_date").alias("_k_lmd"), "_first_pos"), "landed_again")
+    tested = with_membership(rows, bitmap(again, key_slot("_k_sr", "_k_lmd")), key_slot(*key), "_again")
+    may_repeat = tested.where("_again").drop("_again")
     if null_safe:
-        cond = (rows["sr_number"].eqNullSafe(first["_k_sr"])
-                & rows["last_modified_date"].eqNullSafe(first["_k_lmd"]))
+        cond = F.col("sr_number").eqNullSafe(F.col("_k_sr")) & F.col("last_modified_date").eqNullSafe(F.col("_k_lmd"))
     else:
-        cond = (rows["sr_number"] == first["_k_sr"]) & (rows["last_modified_date"] == first["_k_lmd"])
-    joined = rows.join(first, cond, "left")
+        cond = (F.col("sr_number") == F.col("_k_sr")) & (F.col("last_modified_date") == F.col("_k_lmd"))
     appended = F.col("_first_pos").isNull() | (F.col("_first_pos") == F.col("file_pos"))
-    return joined.withColumn("appended", appended).drop("_k_sr", "_k_lmd", "_first_pos")
+    flagged = may_repeat.join(again, cond, "left").withColumn("appended", appended).select(*rows.columns, "appended")
+    return tested.where("NOT _again").select(*rows.columns, F.lit(True).alias("appended")).unionByName(flagged)
 
 
 def anti_join_versions(batch: DataFrame, stored: DataFrame, null_safe: bool = False, other_files: bool = False) -> DataFrame:
