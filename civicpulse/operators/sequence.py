@@ -40,14 +40,14 @@ def previous_in_group(df: DataFrame, keys: list[str], ts: str, out: str = "previ
     hour = F.datediff("_cell.at", F.lit(_EPOCH)).cast("long") * 24 + F.hour("_cell.at")
     order = [field for i, c in enumerate(tiebreak or []) for field in (F.col(c).isNull().alias(f"null{i}"), F.col(c).alias(f"value{i}"))]
     firsts = rows.where(F.col("_place") == 1).select(
-        "_cell.key", F.coalesce(hour, F.lit(_NULL_BUCKET)).alias("hour"), "_cell.at", F.struct(*order, "_cell.part").alias("first"))
-    times = firsts.repartition("key", "hour").groupBy("key", "hour", "at").agg(F.min("first")["part"].alias("part"))
-    in_hour = Window.partitionBy("key", "hour").orderBy("at")
+        "_cell.key", F.coalesce(hour, F.lit(_NULL_BUCKET)).alias("hour_bucket"), "_cell.at", F.struct(*order, "_cell.part").alias("first"))
+    times = firsts.repartition("key", "hour_bucket").groupBy("key", "hour_bucket", "at").agg(F.min("first")["part"].alias("part"))
+    in_hour = Window.partitionBy("key", "hour_bucket").orderBy("at")
     times = times.withColumn("before", F.lag("at").over(in_hour)).withColumn("place", F.row_number().over(in_hour))
-    hours = times.groupBy("key", "hour").agg(F.max("at").alias("last"))
-    hours = hours.select("key", "hour", F.lag("last").over(Window.partitionBy("key").orderBy("hour")).alias("hour_before"))
+    hours = times.groupBy("key", "hour_bucket").agg(F.max("at").alias("last"))
+    hours = hours.select("key", "hour_bucket", F.lag("last").over(Window.partitionBy("key").orderBy("hour_bucket")).alias("hour_before"))
     before = F.when(F.col("place") == 1, F.col("hour_before")).otherwise(F.col("before"))
-    leading = times.join(hours, ["key", "hour"]).select(
+    leading = times.join(hours, ["key", "hour_bucket"]).select(
         F.struct("key", "at", "part").alias("_cell"), before.alias("_before"), F.lit(True).alias("_leads"))
 
     previous = F.when(F.col("_leads") & (F.col("_place") == 1), F.col("_before")).otherwise(F.col(ts))
