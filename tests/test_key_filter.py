@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from civicpulse.operators.key_filter import bitmap, key_slot, with_membership
+from civicpulse.operators.key_filter import bitmap, key_slot, with_membership, split_repeated
 
 
 def test_row_numbers_are_found_exactly(spark):
@@ -19,3 +19,10 @@ def test_no_key_is_missed(spark):
     tested = with_membership(rows, slots, key_slot("a", "b"), "maybe")
     assert tested.count() == 5000 and tested.where("b like 'k1%' and not maybe").count() == 0
     assert tested.where("maybe").count() < 1.1 * rows.where("b like 'k1%'").count()
+
+
+def test_rows_alone_with_their_key_are_told_apart(spark):
+    keys = [("a",), ("a",), *((f"k{n}",) for n in range(50))]
+    single, several = split_repeated(spark.createDataFrame(keys, "key string"), "key")
+    assert sorted(r["key"] for r in single.collect()) == sorted(k for k, in keys if k != "a")
+    assert [r["key"] for r in several.collect()] == ["a", "a"]
