@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.operators.dimension import ward_versions_for
+from civicpulse.operators.key_filter import split_repeated
 from civicpulse.operators.merge import merge_touches
 from civicpulse.schema import FACT_COLUMNS, STAGED_COLUMNS
 
@@ -21,18 +22,21 @@ def merge_changes(eligible: DataFrame, prior_fact: DataFrame | None = None) -> D
     before it in merge order is the one replaced. `prior_fact` is the fact before
     the first merge.
     """
-    row = F.struct(*STAGED_COLUMNS).alias("new")
-    writes = merge_touches(eligible).select("merge_pos", "merge_file", "full_build", "sr_number", row)
-    keyed = writes.where(F.col("sr_number").isNotNull())
+    row, merge = F.struct(*STAGED_COLUMNS).alias("new"), ["merge_pos", "merge_file", "full_build"]
+    rows = eligible.select(*STAGED_COLUMNS, *merge)
+    keyed, unkeyed = rows.where(F.col("sr_number").isNotNull()), rows.where(F.col("sr_number").isNull())
     if prior_fact is not None:
         held = prior_fact.where(F.col("sr_number").isNotNull()).join(keyed.select("sr_number"), "sr_number", "left_semi")
         # A request has a row for each change date; its staged columns are the same in all.
         held = held.select(*STAGED_COLUMNS).dropDuplicates(["sr_number"])
-        keyed = keyed.unionByName(held.select(F.lit(0).cast("int").alias("merge_pos"), F.lit(None).cast("string").alias("merge_file"),
-                                              F.lit(True).alias("full_build"), "sr_number", row))
+        keyed = keyed.unionByName(held.select("*", F.lit(0).cast("int").alias("merge_pos"), F.lit(None).cast("string").alias("merge_file"),
+                                              F.lit(True).alias("full_build")))
+    # A request with one row replaces nothing, so only the others are shuffled.
+    single, several = split_repeated(keyed, "sr_number")
     replaced = F.lag("new").over(Window.partitionBy("sr_number").orderBy("merge_pos"))
-    keyed = keyed.withColumn("old", replaced).where("merge_pos > 0")
-    return keyed.unionByName(writes.where(F.col("sr_number").isNull()).withColumn("old", F.lit(None).cast(keyed.schema["old"].dataType)))
+    updates = merge_touches(several).select(*merge, "sr_number", row).withColumn("old", replaced)
+    inserts = single.unionByName(merge_touches(unkeyed)).select(*merge, "sr_number", row)
+    return inserts.withColumn("old", F.lit(None).cast(updates.schema["old"].dataType)).unionByName(updates).where("merge_pos > 0")
 
 
 def changed_columns(old: Column, new: Column, dates: list[dt.date]) -> Column:
