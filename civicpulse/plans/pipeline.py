@@ -12,7 +12,7 @@ from civicpulse.plans.fact_sql import FACT_SQL, STAGED_REQUESTS_SQL, staged_expr
 from civicpulse.schema import DOUBLE_COLUMNS, FACT_COLUMNS, INT_COLUMNS, TIMESTAMP_COLUMNS
 from civicpulse.session import new_work_dir, read_parquet
 from civicpulse.sinks import replace_table
-from civicpulse.sources.tables import current_change_dates, fact_table, staged_versions
+from civicpulse.sources.tables import current_change_dates, fact_table, staged_by_landings, staged_versions
 
 
 def stage_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,24 @@ def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change audit per request: landings, distinct versions and statuses, and when."""
-    staged = staged_versions(spark, data_dir, carry=["landed_at"]).where(F.col("sr_number").isNotNull())
-    return staged.groupBy("sr_number").agg(
+    """Change audit per request: landings, distinct versions and statuses, and when.
+
+    Counting distinct values takes several entries of memory for every row. A request
+    that was landed once needs none: its counts follow from its only row.
+    """
+    single, several = (part.where(F.col("sr_number").isNotNull()) for part in staged_by_landings(spark, data_dir, carry=["landed_at"]))
+    modified, landed = F.col("last_modified_date"), F.col("landed_at")
+    once = single.select(
+        "sr_number",
+        F.lit(1).cast("long").alias("landed_rows"),
+        modified.isNotNull().cast("long").alias("versions"),
+        modified.alias("first_modified"),
+        modified.alias("last_modified"),
+        landed.alias("first_landed_at"),
+        landed.alias("last_landed_at"),
+        F.col("status").isNotNull().cast("long").alias("statuses"),
+    )
+    return once.unionByName(several.groupBy("sr_number").agg(
         F.count(F.lit(1)).alias("landed_rows"),
         F.count_distinct("last_modified_date").alias("versions"),
         F.min("last_modified_date").alias("first_modified"),
@@ -82,7 +97,7 @@ def version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
         F.count_distinct("status").alias("statuses"),
-    )
+    ))
 
 
 def high_water_mark_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

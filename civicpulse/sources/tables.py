@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpulse.functions.cleaning import trim_text
 from civicpulse.operators.dimension import change_dates
 from civicpulse.operators.fact import build_fact, build_fact_columns
+from civicpulse.operators.key_filter import split_repeated
 from civicpulse.operators.staging import stage_requests
 from civicpulse.schema import FACT_COLUMNS, RAW_BUSINESS_COLUMNS
 
@@ -40,6 +42,17 @@ def staged_versions(spark: SparkSession, data_dir: str, carry: list[str] | None
     return stage_requests(spread(read_parquet(spark, data_dir, "request_versions")), carry)
 
 
+def staged_by_landings(spark: SparkSession, data_dir: str, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Staged form of every landed raw record, in two parts: requests that were
+    landed once for certain, and all others (see `split_repeated`).
+
+    The raw rows are split before they are staged, so that each is staged once.
+    """
+    raw = spread(read_parquet(spark, data_dir, "request_versions")).withColumn("_request", trim_text("sr_number"))
+    single, several = split_repeated(raw, "_request")
+    return stage_requests(single, carry), stage_requests(several, carry)
+
+
 def map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, data_dir, "map_changes")
 

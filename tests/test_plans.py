@@ -2,7 +2,8 @@
 
 import pytest
 
-from civicpulse.plans import quality, redistricting, repeats, resolution, volumes
+from civicpulse.plans import pipeline, quality, redistricting, repeats, resolution, volumes
+from tests.builders import request, write_folder
 
 
 def plan_of(df) -> str:
@@ -50,3 +51,16 @@ def test_repeat_detection_splits_groups_by_bucket(spark, small_dir):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
     window_lines = [ln for ln in text.split("\n") if "Window [lag(" in ln]
     assert window_lines and all("_bucket" in ln for ln in window_lines)
+
+
+@pytest.mark.parametrize("job, costly", [(pipeline.version_counts, "Aggregate")])
+def test_requests_landed_once_are_neither_grouped_nor_sorted(spark, job, costly):
+    rows = [request(sr_number="A", last_modified_date="2024-01-01T00:00:00.000"),
+            request(sr_number=" B", last_modified_date="2024-01-01T00:00:00.000"),
+            request(sr_number="B", last_modified_date="2024-01-02T00:00:00.000")]
+    result = job(spark, write_folder(spark, rows))
+    plan = result._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    once, others = (plan.children().apply(i).toString() for i in range(2))
+    assert costly not in once and costly in others
+    assert sorted(r["sr_number"] for r in result.collect()) == ["A", "B"]
