@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.cleaning import trim_text
 from civicpulse.operators.dimension import change_dates
-from civicpulse.operators.fact import build_fact, build_fact_columns
+from civicpulse.operators.fact import attach_ward_version, build_fact, build_fact_columns
 from civicpulse.operators.key_filter import split_repeated
 from civicpulse.operators.staging import stage_requests
 from civicpulse.schema import FACT_COLUMNS, RAW_BUSINESS_COLUMNS
@@ -84,7 +84,8 @@ def fact_table(spark: SparkSession, data_dir: str, columns: list[str] | None = N
             fact = fact.where(month.between(f"{years[0]:04d}01", f"{years[1]:04d}12"))
         return fact.select(*(columns or FACT_COLUMNS))
     dates = current_change_dates(spark, data_dir)
-    staged = staged_versions(spark, data_dir)
     if columns is None:
-        return build_fact(staged, dates)
-    return build_fact_columns(staged, dates, columns)
+        # Whole rows are wide: only those that have others to be compared with are sorted and shuffled.
+        single, several = staged_by_landings(spark, data_dir)
+        return attach_ward_version(single, dates).unionByName(build_fact(several, dates))
+    return build_fact_columns(staged_versions(spark, data_dir), dates, columns)

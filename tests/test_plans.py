@@ -3,6 +3,7 @@
 import pytest
 
 from civicpulse.plans import pipeline, quality, redistricting, repeats, resolution, volumes
+from civicpulse.sources.tables import fact_table
 from tests.builders import request, write_folder
 
 
@@ -53,7 +54,7 @@ def test_repeat_detection_splits_groups_by_bucket(spark, small_dir):
     assert window_lines and all("_bucket" in ln for ln in window_lines)
 
 
-@pytest.mark.parametrize("job, costly", [(pipeline.version_counts, "Aggregate")])
+@pytest.mark.parametrize("job, costly", [(pipeline.version_counts, "Aggregate"), (fact_table, "Window")])
 def test_requests_landed_once_are_neither_grouped_nor_sorted(spark, job, costly):
     rows = [request(sr_number="A", last_modified_date="2024-01-01T00:00:00.000"),
             request(sr_number=" B", last_modified_date="2024-01-01T00:00:00.000"),
