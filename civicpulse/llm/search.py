@@ -3,16 +3,21 @@
 Every task indexes its own documents as a shard and stores it. A search sends a
 block of queries to all shards, together with statistics over all documents, so
 that scores from different shards compare. Inside a shard, the documents are cut
-into small blocks, and each term keeps its greatest weight in every block. The
-sum of those maxima bounds what a block's documents can score; blocks are scored
-best bound first, and once a bound falls below the k-th best score, as in WAND,
-the rest is skipped. Some shards are searched first, and their k-th best score is
-where the others start. The best of all shards are merged into the exact top k.
+into small blocks, and each common term keeps its greatest weight in every block.
+Postings of rare terms are few and are added up first; with the maxima of the
+common terms, they bound what a block's documents can score. The best bounds are
+scored first, and blocks whose bound falls below the k-th best score, as in WAND,
+are skipped. Common terms are in so many documents and queries that both steps are
+matrix products over many queries. These are rounded, so they only choose
+documents, whose scores are then computed exactly. Some shards are searched first,
+and their k-th best score is where the others start. The best of all shards are
+merged into the exact top k.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +33,11 @@ TOP = 10
 BLOCK_DOCS = 32
 FIRST_BLOCKS = 8
 COMMON_TERMS = 256
+COMMON_SHARE = 0.05
 SHARD_CHARS = 16_000_000
 HASHED_CHARS = 1_000_000
 QUERIES_AT_ONCE = 4000
+QUERIES_IN_MATRIX = 512
 NO_ID = -2**63
 
 INDEX = "shard long, doc_ids binary, lengths binary, terms binary, sizes binary, postings binary, counts binary, n_docs long, n_words long"
@@ -88,56 +95,124 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return materialize(map_batches(docs.select(F.col(doc_id).cast("long"), F.col(text)), index, INDEX), "index")
 
 
+class Queries(NamedTuple):
+    """Queries side by side: the terms of query i lie from starts[i] to starts[i + 1],
+    as places in the sorted array of all their terms, each with its count."""
+
+    starts: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+
 class Shard:
-    """One shard of the index, weighted by global statistics."""
+    """One shard of the index, weighted by global statistics, for queries over the sorted `terms`.
+
+    Terms in few of its documents are rare and keep their postings. The others
+    are common and lie in a matrix of scores, with the maxima of each block."""
 
     def __init__(self, row: dict, weight: np.ndarray, terms: np.ndarray, mean_length: float):
         self.ids, length = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["lengths"], "<i4")
         all_terms, sizes = np.frombuffer(row["terms"], "<u8"), np.frombuffer(row["sizes"], "<i4").astype(np.int64)
         first = np.cumsum(sizes) - sizes
-        used = np.flatnonzero(np.isin(all_terms, terms, assume_unique=True))  # only what the queries ask for
-        self.terms, at = all_terms[used], spread(first[used], sizes[used])
+        place = np.searchsorted(terms, all_terms)
+        used = np.flatnonzero(place < len(terms))
+        used = used[terms[place[used]] == all_terms[used]]  # only what the queries ask for
+        self.number = np.full(len(terms), -1)
+        self.number[place[used]] = np.arange(len(used))
+        at, self.sizes = spread(first[used], sizes[used]), sizes[used]
         self.docs = np.frombuffer(row["postings"], "<i4")[at].astype(np.int64)
-        count, sizes = np.frombuffer(row["counts"], "<i4")[at], sizes[used]
-        norm = K1 * (1 - B + B * length[self.docs] / mean_length)
-        owner = np.repeat(np.arange(len(used)), sizes)
-        self.scores = count * (K1 + 1) / (count + norm) * weight[np.searchsorted(terms, self.terms)][owner]
+        count = np.frombuffer(row["counts"], "<i4")[at]
+        norm = K1 * (1 - B + B * length / mean_length)
+        owner = np.repeat(np.arange(len(used), dtype=np.int32), self.sizes)
+        self.scores = count * (K1 + 1) / (count + norm[self.docs]) * weight[place[used]][owner]
+        self.first = np.cumsum(self.sizes) - self.sizes
+        # The same postings by document and then term.
+        small = self.docs.astype(np.uint16) if len(self.ids) < 2**16 else self.docs
+        by_doc = np.argsort(small, kind="stable")
+        self.doc_terms, self.doc_scores = owner[by_doc], self.scores[by_doc]
+        self.doc_sizes = np.bincount(self.docs, minlength=len(self.ids))
+        self.doc_first = np.cumsum(self.doc_sizes) - self.doc_sizes
+
         self.blocks = -(-len(self.ids) // BLOCK_DOCS)
-        # Postings of one term in one block are neighbours: an entry with its greatest score.
-        entry = owner * self.blocks + self.docs // BLOCK_DOCS
-        self.first = np.flatnonzero(np.diff(entry, prepend=-1))
-        self.size = np.diff(np.append(self.first, len(entry)))
-        self.most = np.maximum.reduceat(self.scores, self.first) if len(entry) else np.zeros(0)
-        self.block = entry[self.first] % max(self.blocks, 1)
-        self.entries = np.searchsorted(entry[self.first], np.arange(len(used) + 1) * self.blocks)
-
-    def search(self, terms: np.ndarray, counts: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Documents and scores of the best `k` that share a term with the query and score `least` or more."""
-        place = np.searchsorted(self.terms, terms)
-        here = place < len(self.terms)
-        here[here] = self.terms[place[here]] == terms[here]
-        place, counts = place[here], counts[here]
-        n = self.entries[place + 1] - self.entries[place]
-        entries, times = spread(self.entries[place], n), np.repeat(counts, n)
-        block = self.block[entries]
-        bound = np.bincount(block, self.most[entries] * times, minlength=self.blocks)
-        order = np.argsort(-bound, kind="stable")
-        docs, scores, done, step = np.zeros(0, dtype=np.int64), np.zeros(0), 0, FIRST_BLOCKS
-        while done < len(order) and bound[order[done]] > 0 and bound[order[done]] >= least:
-            chosen = np.zeros(self.blocks, dtype=bool)
-            batch = order[done:done + step]
-            chosen[batch[bound[batch] >= least]] = True
-            kept = chosen[block]
-            size = self.size[entries[kept]]
-            at = spread(self.first[entries[kept]], size)
-            total = np.bincount(self.docs[at], self.scores[at] * np.repeat(times[kept], size), minlength=len(self.ids))
-            found = np.flatnonzero((total >= least) & (total > 0))
-            docs, scores = np.concatenate([docs, found]), np.concatenate([scores, total[found]])
-            best = np.lexsort((self.ids[docs], -scores))[:k]
-            docs, scores = docs[best], scores[best]
-            least = scores[-1] if len(scores) == k else least
-            done, step = done + step, step * 4
-        return self.ids[docs], scores
+        common = np.flatnonzero(self.sizes > COMMON_SHARE * len(self.ids))
+        self.column = np.full(len(used), -1)
+        self.column[common] = np.arange(len(common))
+        at = spread(self.first[common], self.sizes[common])
+        matrix = np.zeros((self.blocks * BLOCK_DOCS, len(common)), dtype=np.float32)
+        matrix[self.docs[at], self.column[owner[at]]] = self.scores[at]
+        self.common = matrix.reshape(self.blocks, BLOCK_DOCS, len(common))
+        self.most = self.common.max(axis=1)
+        # Sums of positive 32-bit numbers are off by no more than this share.
+        self.slack = (len(common) + 8) * 2.0**-23
+
+    def search(self, queries: Queries, k: int, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, documents and scores of the best `k` that share a term with it and score `least` or more."""
+        for first in range(0, len(least), QUERIES_IN_MATRIX):
+            last = min(first + QUERIES_IN_MATRIX, len(least))
+            span = slice(queries.starts[first], queries.starts[last])
+            terms = self.number[queries.terms[span]]
+            here = terms >= 0
+            owner = np.repeat(np.arange(last - first), np.diff(queries.starts[first:last + 1]))[here]
+            yield from self._search(owner, terms[here], queries.counts[span][here], k, least[first:last])
+
+    def _search(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int,
+                least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        n, column = len(least), self.column[terms]
+        asked = np.zeros((n, self.common.shape[2]), dtype=np.float32)
+        asked[owner[column >= 0], column[column >= 0]] = counts[column >= 0]
+        scores = np.zeros((n, self.blocks, BLOCK_DOCS), dtype=np.float32)
+        rare, rare_counts = terms[column < 0], counts[column < 0]
+        ends = np.searchsorted(owner[column < 0], np.arange(n + 1))
+        for q in range(n):
+            those = rare[ends[q]:ends[q + 1]]
+            sizes = self.sizes[those]
+            at = spread(self.first[those], sizes)
+            scores[q] = np.bincount(self.docs[at], self.scores[at] * np.repeat(rare_counts[ends[q]:ends[q + 1]], sizes),
+                                    minlength=self.blocks * BLOCK_DOCS).reshape(self.blocks, BLOCK_DOCS)
+
+        # What a block's documents can score at most. The most promising blocks
+        # are scored first, and their k-th best score rules out most others.
+        bound = (scores.max(axis=2) + asked @ self.most.T) * (1 + self.slack)
+        promising = min(self.blocks, max(FIRST_BLOCKS, -(-k // BLOCK_DOCS)))
+        best = np.argpartition(-bound, promising - 1, axis=1)[:, :promising]
+        chosen = np.zeros(bound.shape, dtype=bool)
+        np.put_along_axis(chosen, best, True, axis=1)
+        chosen &= (bound > 0) & (bound >= least[:, None])
+        self._add_common(scores, asked, chosen)
+        found = (scores[np.arange(n)[:, None], best] * np.take_along_axis(chosen, best, axis=1)[:, :, None]).reshape(n, -1)
+        floor = np.maximum(least, np.partition(found, -k, axis=1)[:, -k] * (1 - self.slack)) if found.shape[1] >= k else least
+        self._add_common(scores, asked, (bound > 0) & (bound >= floor[:, None]) & ~chosen)
+
+        scores = scores.reshape(n, -1)
+        query, doc = np.nonzero((scores > 0) & (scores >= (floor * (1 - self.slack))[:, None]))
+        cuts, starts = np.searchsorted(query, np.arange(n + 1)), np.searchsorted(owner, np.arange(n + 1))
+        times = np.zeros(len(self.sizes))
+        for q in range(n):
+            docs = doc[cuts[q]:cuts[q + 1]]
+            if len(docs) > k:
+                rough = scores[q, docs]
+                docs = docs[rough >= np.partition(rough, -k)[-k] * (1 - 2 * self.slack)]
+            those = slice(starts[q], starts[q + 1])
+            times[terms[those]] = counts[those]
+            exact = self._exact(docs, times)
+            times[terms[those]] = 0
+            docs, exact = docs[exact >= least[q]], exact[exact >= least[q]]
+            order = np.lexsort((self.ids[docs], -exact))[:k]
+            yield self.ids[docs[order]], exact[order]
+
+    def _add_common(self, scores: np.ndarray, asked: np.ndarray, chosen: np.ndarray) -> None:
+        """Add what common terms score in the chosen blocks of each query."""
+        for block in np.flatnonzero(chosen.any(axis=0)):
+            rows = np.flatnonzero(chosen[:, block])
+            scores[rows, block] += asked[rows] @ self.common[block].T
+
+    def _exact(self, docs: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Scores of `docs` in full precision, summed in the order of terms, so that equal texts score the same in all shards."""
+        if not len(docs):
+            return np.zeros(0)
+        sizes = self.doc_sizes[docs]
+        at = spread(self.doc_first[docs], sizes)
+        return np.bincount(np.repeat(np.arange(len(docs)), sizes), self.doc_scores[at] * times[self.doc_terms[at]], minlength=len(docs))
 
 
 def term_statistics(index: DataFrame, terms: np.ndarray) -> dict[int, int]:
@@ -188,12 +263,16 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = TOP, at_once: in
     found = []
     for b in range(blocks):
         rows = different.where(F.pmod(F.xxhash64("number"), F.lit(blocks)) == b).collect()
-        terms = [np.frombuffer(r["terms"], "<u8") for r in rows]
-        distinct = np.unique(np.concatenate([*terms, np.zeros(0, "<u8")]))
+        if not rows:
+            continue
+        terms = np.frombuffer(b"".join(r["terms"] for r in rows), "<u8")
+        distinct, place = np.unique(terms, return_inverse=True)
+        starts = np.cumsum([0] + [len(r["terms"]) // 8 for r in rows])
+        packed = Queries(starts, place.astype(np.int32), np.frombuffer(b"".join(r["counts"] for r in rows), "<i8").astype(np.int32))
         counted = term_statistics(index, distinct)
         n = np.array([counted.get(t, 0) for t in distinct.tolist()])
-        shared = spark.sparkContext.broadcast(([r["number"] for r in rows], terms, [np.frombuffer(r["counts"], "<i8") for r in rows],
-                                               distinct, np.log1p(((n_docs or 0) - n + 0.5) / (n + 0.5)), (n_words or 0) / max(n_docs or 0, 1)))
+        shared = spark.sparkContext.broadcast(([r["number"] for r in rows], tuple(packed), distinct,
+                                               np.log1p(((n_docs or 0) - n + 0.5) / (n + 0.5)), (n_words or 0) / max(n_docs or 0, 1)))
         # The k-th best score in some of the shards is a floor for the others,
         # which then skip more and return little.
         first = materialize(_search_shards(index.where(is_first), shared, {}, b, k), "hits")
@@ -215,11 +294,14 @@ def _search_shards(index: DataFrame, shared, floors: dict[int, float], block: in
     """The best `k` documents of every shard for one block of queries, without those below a query's floor."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, terms, counts, distinct, weight, mean_length = shared.value
+        numbers, asked, distinct, weight, mean_length = shared.value
+        least = np.array([floors.get(q, 0.0) for q in range(len(numbers))])
         for batch in batches:
-            for row in batch.to_pylist():
-                shard = Shard(row, weight, distinct, mean_length)
-                hits = [shard.search(t, c, k, floors.get(q, 0.0)) for q, (t, c) in enumerate(zip(terms, counts))]
+            for i in range(batch.num_rows):
+                shard = Shard(batch.slice(i, 1).to_pylist()[0], weight, distinct, mean_length)
+                hits = list(shard.search(Queries(*asked), k, least))
+                # The k-th best score of this shard is a floor for the next one too.
+                least = np.maximum(least, [h[1][-1] if len(h[1]) == k else 0.0 for h in hits])
                 query = np.repeat(np.arange(len(hits)), [len(h[0]) for h in hits])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(query), block)), pa.array(query), pa.array(numbers, pa.int64()).take(pa.array(query)),
