fact_full_build: rebalance by month instead of sampling ranges

Symptom: building the fact table read the raw requests about five times and staged most of them twice.
Evidence: range partitioning before the write ran everything below it once to sample its bounds and once more for uneven parts, 18 of 43 seconds on 0.11 GB.
Fix: rows are rebalanced by creation month, which needs no sample, and sorted by request number within each task; large months are still split over tasks.
Effect: at 1 GB of input CPU 2511 -> 1668 s, shuffle 4.62 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.27 GB, longest task 75 -> 74 s, peak JVM execution memory of a task 956 -> 956 MB; at 6 GB of input CPU 13145 -> 8186 s, shuffle 29.58 -> 29.57 GB, spill 6.71 -> 5.40 GB, read 29.42 -> 19.61 GB, longest task 90 -> 86 s, peak JVM execution memory of a task 1057 -> 1057 MB; with hot keys, at 1 GB of input CPU 2552 -> 1698 s, shuffle 4.65 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.26 GB, longest task 76 -> 70 s, peak JVM execution memory of a task 956 -> 956 MB.

@@ -35,14 +35,15 @@ def fact_full_build(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Rebuild the fact table from scratch and return it as stored.
 
     The table is partitioned by creation month (created_ym), so reports over
-    a time range read only the months they need. Rows are range-partitioned
-    on (month, request number) before the write: each task writes one or a
-    few months, and a large month is split over several tasks instead of one.
+    a time range read only the months they need. Rows are rebalanced by month
+    before the write: each task writes one or a few months in the order of
+    request numbers, and a large month is split over several tasks instead of
+    one. Range partitioning would stage every row once more to sample its bounds.
     """
     path = f"{warehouse or new_work_dir(spark, 'warehouse')}/fct_service_requests"
     fact = fact_table(spark, data_dir)
     ym = F.coalesce(F.date_format("created_date", "yyyyMM"), F.lit("none")).alias("created_ym")
-    laid_out = fact.select(*FACT_COLUMNS, ym).repartitionByRange("created_ym", "sr_number")
+    laid_out = fact.select(*FACT_COLUMNS, ym).hint("rebalance", "created_ym").sortWithinPartitions("created_ym", "sr_number")
     stored = replace_table(laid_out, path, ["created_ym"])
     return stored.select(*FACT_COLUMNS)
 
